@@ -29,13 +29,16 @@ def validate(joined: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("package").isNull(), F.lit("missing_package"))
         .when(~F.coalesce(F.col("has_content"), F.lit(False)), F.lit("read_error"))
-        .when(F.col("reject_reason").isNotNull(), F.col("reject_reason"))
+        .when(F.col("package_reject").isNotNull(), F.col("package_reject"))
         .when(missing_target, F.lit("missing_target"))
         .when(bad_target, F.lit("bad_target"))
         .when(F.col("data_file").isNull(), F.lit("missing_data_file"))
     )
-    return joined.withColumn("reject_reason", reason).withColumn(
-        "identifier", F.when(F.col("reject_reason").isNull(), value))
+    return (
+        joined.withColumnRenamed("reject_reason", "package_reject")
+        .withColumn("reject_reason", reason)
+        .withColumn("identifier", F.when(F.col("reject_reason").isNull(), value))
+    )
 
 
 def upload_name(identifier: Column, data_file: Column, infix: str = DEFAULT_INFIX) -> Column:
