@@ -63,9 +63,11 @@ def queue_pause_state(objects: DataFrame, queues: DataFrame) -> DataFrame:
         "paused", F.coalesce("paused", F.lit(False)))
 
 
-def skip_paused(objects: DataFrame, queues: DataFrame) -> DataFrame:
-    """Objects of queue buckets whose queue is not paused."""
-    active = broadcast_if_small(queue_pause_state(objects, queues).filter(~F.col("paused")).select("bucket"))
+def skip_paused(objects: DataFrame, queues: DataFrame, listing: DataFrame | None = None) -> DataFrame:
+    """Objects of queue buckets whose queue is not paused. Markers are looked up in
+    ``listing`` (the whole store listing, control buckets included), by default ``objects``."""
+    markers = objects if listing is None else listing
+    active = broadcast_if_small(queue_pause_state(markers, queues).filter(~F.col("paused")).select("bucket"))
     return objects.join(active, "bucket", "left_semi")
 
 

@@ -66,3 +66,78 @@ def delivered_missing_from_catalog(spark: SparkSession, root: str) -> DataFrame:
     files = t.catalog_files.select("identifier", F.col("name").alias("file_name"))
     return rc.completed_files(t.upload_receipts).join(files, ["identifier", "file_name"], "left_anti").select(
         "bucket", "sid", "identifier", "file_name", "first_completed")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating what
+# each job returns; tests compare the jobs with it.
+
+_EVENTS_ONCE = """(SELECT event_id, max(bucket) AS bucket, max(key) AS key,
+  max(event_name) AS event_name, max(size) AS size, max(etag) AS etag,
+  max(event_time) AS event_time, max(sequencer) AS sequencer, min(received_at) AS received_at
+  FROM object_events GROUP BY event_id)"""
+
+SYNC_OBJECT_STATE_SQL = f"""
+SELECT bucket, key, size, etag, event_time AS modified FROM (
+  SELECT *, row_number() OVER (PARTITION BY bucket, key ORDER BY sequencer DESC) AS r FROM {_EVENTS_ONCE})
+WHERE r = 1 AND starts_with(event_name, 'ObjectCreated')
+"""
+
+LATE_EVENT_REPORT_SQL = f"""
+SELECT event_id, bucket, key, event_name, event_time, received_at,
+       ((epoch_us(received_at) - epoch_us(event_time)) // 1000000)::BIGINT AS delay_seconds
+FROM {_EVENTS_ONCE} WHERE epoch_us(received_at) - epoch_us(event_time) > 3600000000
+"""
+
+LISTING_EVENT_RECONCILIATION_SQL = """
+WITH s AS (SELECT bucket, key, size FROM (
+    SELECT *, row_number() OVER (PARTITION BY bucket, key ORDER BY sequencer DESC) AS r
+    FROM object_events WHERE event_time < TIMESTAMPTZ '2026-05-01 00:00:00+00')
+  WHERE r = 1 AND starts_with(event_name, 'ObjectCreated')),
+l AS (SELECT DISTINCT bucket, key, size FROM drop_objects)
+SELECT coalesce(l.bucket, s.bucket) AS bucket, coalesce(l.key, s.key) AS key,
+       CASE WHEN l.key IS NULL THEN 'only_events' WHEN s.key IS NULL THEN 'only_listed'
+            ELSE 'size_differs' END AS status,
+       l.size AS listed_size, s.size AS event_size
+FROM l FULL OUTER JOIN s ON l.bucket = s.bucket AND l.key = s.key
+WHERE l.key IS NULL OR s.key IS NULL OR l.size IS DISTINCT FROM s.size
+"""
+
+OVERWRITTEN_OBJECTS_SQL = f"""
+SELECT bucket, key, count(*) AS versions, arg_min(size, sequencer) AS first_size,
+       arg_max(size, sequencer) AS last_size, arg_max(event_time, sequencer) AS last_time
+FROM {_EVENTS_ONCE} WHERE starts_with(event_name, 'ObjectCreated')
+GROUP BY bucket, key HAVING count(*) >= 2
+"""
+
+_RUN_DONE = """(SELECT run_id, bucket, sid, count(DISTINCT part) > 0 AND count(*) FILTER (WHERE ok = false) = 0 AS done,
+   min(responded_at) AS first_response, max(responded_at) AS last_response
+   FROM (SELECT DISTINCT * FROM upload_receipts) GROUP BY run_id, bucket, sid)"""
+
+DELIVERY_ATTEMPT_HISTORY_SQL = f"""
+SELECT bucket, sid, count(*) AS attempts, count(*) FILTER (WHERE NOT done) AS failures,
+       min(run_id) FILTER (WHERE done) AS first_completed, max(run_id) AS last_run
+FROM {_RUN_DONE} GROUP BY bucket, sid
+"""
+
+RECEIPT_ERROR_SUMMARY_SQL = """
+SELECT run_id, status_code,
+       CASE WHEN error IS NULL THEN NULL ELSE trim(regexp_extract(error, '(?s)^([^:(]*)', 1)) END AS error_class,
+       count(*) AS failures, count(DISTINCT (bucket, sid)) AS submissions
+FROM (SELECT DISTINCT * FROM upload_receipts) WHERE ok = false
+GROUP BY ALL
+"""
+
+RUN_THROUGHPUT_SQL = f"""
+SELECT run_id, bucket, count(*) FILTER (WHERE done) AS completed, count(*) FILTER (WHERE NOT done) AS failed,
+       min(first_response) AS first_response, max(last_response) AS last_response
+FROM {_RUN_DONE} GROUP BY run_id, bucket
+"""
+
+DELIVERED_MISSING_FROM_CATALOG_SQL = """
+WITH r AS (SELECT run_id, bucket, sid, identifier, file_name
+           FROM (SELECT DISTINCT * FROM upload_receipts)
+           GROUP BY ALL HAVING count(DISTINCT part) > 0 AND count(*) FILTER (WHERE ok = false) = 0)
+SELECT bucket, sid, identifier, file_name, min(run_id) AS first_completed FROM r
+WHERE NOT EXISTS (SELECT 1 FROM catalog_files f WHERE f.identifier = r.identifier AND f.name = r.file_name)
+GROUP BY bucket, sid, identifier, file_name
+"""

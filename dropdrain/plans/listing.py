@@ -36,7 +36,7 @@ def route_objects(spark: SparkSession, root: str, repos=DEFAULT_REPOS,
 
 def skip_paused(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return ob.skip_paused(listed(t), t.queues).select(*ob.OBJECT_COLUMNS)
+    return ob.skip_paused(listed(t), t.queues, t.drop_objects).select(*ob.OBJECT_COLUMNS)
 
 
 def filter_prefix(spark: SparkSession, root: str, prefix: str | None = "") -> DataFrame:
@@ -98,3 +98,109 @@ def resubmitted_data_files(spark: SparkSession, root: str) -> DataFrame:
 def review_sample(spark: SparkSession, root: str, k: int = 20, seed: int = 0) -> DataFrame:
     t = Tables(spark, root)
     return ob.review_sample(ob.pair_submissions(root_classified(t)), k, seed)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating what
+# each listing job returns; tests compare the jobs with it.
+
+LISTED_OBJECTS_SQL = """
+SELECT DISTINCT bucket, key, size, modified FROM drop_objects
+WHERE bucket IN (SELECT bucket FROM queues)
+"""
+
+CLASSIFIED_OBJECTS_SQL = f"""
+SELECT bucket, key, size, modified, etag,
+       regexp_extract(key, '(?s)^(.*/)', 1) AS directory,
+       regexp_replace(key, '(?s)\\.[^.]+$', '') AS sid,
+       CASE WHEN suffix(key, '.xml') THEN 'package' ELSE 'data_file' END AS role
+FROM (SELECT DISTINCT bucket, key, size, modified, etag FROM drop_objects
+      WHERE bucket IN (SELECT bucket FROM queues))
+"""
+
+SCAN_OBJECTS_SQL = "SELECT DISTINCT bucket, key, size, modified FROM drop_objects"
+
+ROUTE_OBJECTS_SQL = """
+SELECT DISTINCT o.bucket, o.key, o.size, o.modified, q.repo, q.deployment
+FROM drop_objects o JOIN queues q ON o.bucket = q.bucket
+WHERE lower(q.repo) IN ('ar') AND lower(q.deployment) IN ('production', 'staging')
+"""
+
+SKIP_PAUSED_SQL = f"""
+WITH listed AS ({LISTED_OBJECTS_SQL}),
+paused AS (SELECT q.bucket FROM queues q WHERE EXISTS (
+    SELECT 1 FROM drop_objects m WHERE m.bucket = q.control_bucket AND starts_with(m.key, q.pause_key)))
+SELECT * FROM listed WHERE bucket NOT IN (SELECT bucket FROM paused)
+"""
+
+FILTER_PREFIX_SQL = f"SELECT * FROM ({LISTED_OBJECTS_SQL}) WHERE strpos(key, '/') = 0"
+
+CLASSIFY_OBJECTS_SQL = f"SELECT bucket, key, size, directory, sid, role FROM ({CLASSIFIED_OBJECTS_SQL})"
+
+PAIR_SUBMISSIONS_SQL = f"""
+SELECT bucket, sid,
+       min(key) FILTER (WHERE role = 'package') AS package,
+       arg_min(size, key) FILTER (WHERE role = 'package') AS package_size,
+       min(key) FILTER (WHERE role = 'data_file') AS data_file,
+       arg_min(size, key) FILTER (WHERE role = 'data_file') AS data_size,
+       (count(*) FILTER (WHERE role = 'package') > 0)::INT
+         + (count(*) FILTER (WHERE role = 'data_file') > 0)::INT AS n_parts
+FROM ({CLASSIFIED_OBJECTS_SQL}) WHERE directory = '' GROUP BY bucket, sid
+"""
+
+FIND_DUPLICATES_SQL = f"""
+SELECT bucket, key, sid, role, min(key) OVER (PARTITION BY bucket, sid, role) AS winner
+FROM ({CLASSIFIED_OBJECTS_SQL}) WHERE directory = '' QUALIFY key <> winner
+"""
+
+COUNT_BY_PREFIX_SQL = """
+WITH pairs AS (
+  SELECT control_bucket AS bucket, pause_key AS prefix FROM queues
+  UNION SELECT control_bucket, resume_key FROM queues
+  UNION SELECT bucket, 'held/' FROM queues),
+objs AS (SELECT DISTINCT bucket, key FROM drop_objects)
+SELECT p.bucket, p.prefix, count(o.key) AS n, count(o.key) > 0 AS any
+FROM pairs p LEFT JOIN objs o ON o.bucket = p.bucket AND starts_with(o.key, p.prefix)
+GROUP BY p.bucket, p.prefix
+"""
+
+HELD_SUBMISSIONS_SQL = f"""
+SELECT bucket, directory, sid,
+       min(key) FILTER (WHERE role = 'package') AS package,
+       min(key) FILTER (WHERE role = 'data_file') AS data_file,
+       count(*) AS objects
+FROM ({CLASSIFIED_OBJECTS_SQL}) WHERE directory <> '' GROUP BY bucket, directory, sid
+"""
+
+QUEUE_BACKLOG_SQL = f"""
+WITH c AS ({CLASSIFIED_OBJECTS_SQL}),
+s AS (SELECT bucket, sid, count(DISTINCT role) AS roles FROM c GROUP BY bucket, sid),
+b AS (SELECT bucket, count(*) AS objects, sum(size) AS bytes, min(modified) AS oldest FROM c GROUP BY bucket),
+h AS (SELECT bucket, count(*) AS submissions, count(*) FILTER (WHERE roles = 1) AS half_submissions
+      FROM s GROUP BY bucket)
+SELECT q.bucket, coalesce(b.objects, 0) AS objects, coalesce(b.bytes, 0) AS bytes,
+       coalesce(h.submissions, 0) AS submissions, coalesce(h.half_submissions, 0) AS half_submissions,
+       b.oldest
+FROM queues q LEFT JOIN b ON q.bucket = b.bucket LEFT JOIN h ON q.bucket = h.bucket
+"""
+
+STALE_HALF_SUBMISSIONS_SQL = f"""
+WITH c AS ({CLASSIFIED_OBJECTS_SQL}),
+p AS (SELECT bucket, sid, min(key) FILTER (WHERE role = 'package') AS package,
+             arg_min(modified, key) FILTER (WHERE role = 'package') AS pm,
+             min(key) FILTER (WHERE role = 'data_file') AS data_file,
+             arg_min(modified, key) FILTER (WHERE role = 'data_file') AS dm
+      FROM c WHERE directory = '' GROUP BY bucket, sid),
+h AS (SELECT bucket, sid, coalesce(package, data_file) AS present,
+             CASE WHEN package IS NULL THEN 'package' ELSE 'data_file' END AS missing,
+             epoch_us(TIMESTAMPTZ '2026-05-01 00:00:00+00') - epoch_us(coalesce(pm, dm)) AS age
+      FROM p WHERE (package IS NULL) <> (data_file IS NULL))
+SELECT bucket, sid, present, missing, (age // 86400000000)::BIGINT AS age_days
+FROM h WHERE age > 7 * 86400000000
+"""
+
+RESUBMITTED_DATA_FILES_SQL = f"""
+SELECT etag, size, count(*) AS copies, count(DISTINCT bucket) AS buckets,
+       count(DISTINCT (bucket, sid)) AS submissions
+FROM ({CLASSIFIED_OBJECTS_SQL}) WHERE role = 'data_file' AND size > 0
+GROUP BY etag, size HAVING count(*) >= 2
+"""
