@@ -76,9 +76,11 @@ _EVENTS_ONCE = """(SELECT event_id, max(bucket) AS bucket, max(key) AS key,
   max(event_time) AS event_time, max(sequencer) AS sequencer, min(received_at) AS received_at
   FROM object_events GROUP BY event_id)"""
 
-SYNC_OBJECT_STATE_SQL = f"""
+SYNC_OBJECT_STATE_SQL = """
 SELECT bucket, key, size, etag, event_time AS modified FROM (
-  SELECT *, row_number() OVER (PARTITION BY bucket, key ORDER BY sequencer DESC) AS r FROM {_EVENTS_ONCE})
+  SELECT *, row_number() OVER (PARTITION BY bucket, key ORDER BY sequencer DESC NULLS LAST,
+    event_name DESC NULLS LAST, size DESC NULLS LAST, etag DESC NULLS LAST, event_time DESC NULLS LAST) AS r
+  FROM object_events)
 WHERE r = 1 AND starts_with(event_name, 'ObjectCreated')
 """
 
@@ -102,11 +104,14 @@ FROM l FULL OUTER JOIN s ON l.bucket = s.bucket AND l.key = s.key
 WHERE l.key IS NULL OR s.key IS NULL OR l.size IS DISTINCT FROM s.size
 """
 
-OVERWRITTEN_OBJECTS_SQL = f"""
-SELECT bucket, key, count(*) AS versions, arg_min(size, sequencer) AS first_size,
-       arg_max(size, sequencer) AS last_size, arg_max(event_time, sequencer) AS last_time
-FROM {_EVENTS_ONCE} WHERE starts_with(event_name, 'ObjectCreated')
-GROUP BY bucket, key HAVING count(*) >= 2
+OVERWRITTEN_OBJECTS_SQL = """
+WITH e AS (SELECT event_id, bucket, key, sequencer, max(size) AS size, max(event_time) AS event_time
+           FROM object_events WHERE starts_with(event_name, 'ObjectCreated')
+           GROUP BY event_id, bucket, key, sequencer)
+SELECT bucket, key, count(*) AS versions, arg_min(size, (sequencer, size)) AS first_size,
+       arg_max(size, (sequencer, size, event_time)) AS last_size,
+       arg_max(event_time, (sequencer, size, event_time)) AS last_time
+FROM e GROUP BY bucket, key HAVING count(*) >= 2
 """
 
 _RUN_DONE = """(SELECT run_id, bucket, sid, count(DISTINCT part) > 0 AND count(*) FILTER (WHERE ok = false) = 0 AS done,
