@@ -108,8 +108,8 @@ OVERWRITTEN_OBJECTS_SQL = """
 WITH e AS (SELECT event_id, bucket, key, sequencer, max(size) AS size, max(event_time) AS event_time
            FROM object_events WHERE starts_with(event_name, 'ObjectCreated')
            GROUP BY event_id, bucket, key, sequencer)
-SELECT bucket, key, count(*) AS versions, arg_min(size, (sequencer, size)) AS first_size,
-       arg_max(size, (sequencer, size, event_time)) AS last_size,
+SELECT bucket, key, count(*) AS versions, arg_min({'v': size}, (sequencer, size IS NULL, size)).v AS first_size,
+       arg_max({'v': size}, (sequencer, size, event_time)).v AS last_size,
        arg_max(event_time, (sequencer, size, event_time)) AS last_time
 FROM e GROUP BY bucket, key HAVING count(*) >= 2
 """
