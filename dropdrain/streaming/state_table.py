@@ -1,0 +1,62 @@
+"""A keyed table maintained from micro-batches, idempotent under replay.
+
+Every applied batch writes a new snapshot version and then atomically replaces a
+pointer holding (batch id, version). A batch whose id is not above the pointer's was
+applied already and is skipped, so a restart that replays the last batch changes
+nothing.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+
+import pyarrow.fs as pafs
+from pyspark.sql import DataFrame, SparkSession
+
+from dropdrain.sources.fs import resolve
+
+POINTER = "_STATE"
+
+
+def _fs(path: str):
+    return resolve(path)
+
+
+class StateTable:
+    def __init__(self, path: str, schema):
+        self.path = path.rstrip("/")
+        self.schema = schema
+
+    def _pointer(self) -> dict | None:
+        fs, base = _fs(self.path)
+        p = f"{base}/{POINTER}"
+        if fs.get_file_info(p).type != pafs.FileType.File:
+            return None
+        with fs.open_input_stream(p) as f:
+            return json.loads(f.read().decode())
+
+    def last_batch(self) -> int:
+        p = self._pointer()
+        return -1 if p is None else p["batch"]
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        p = self._pointer()
+        if p is None:
+            return spark.createDataFrame([], self.schema)
+        return spark.read.schema(self.schema).parquet(f"{self.path}/{p['version']}")
+
+    def apply(self, batch_id: int, update) -> bool:
+        """Replace the table by ``update(current)`` for ``batch_id`` unless already applied."""
+        if batch_id <= self.last_batch():
+            return False
+        spark = SparkSession.getActiveSession()
+        new = update(self.read(spark))
+        version = f"v-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        new.select(*self.schema.names).write.mode("errorifexists").parquet(f"{self.path}/{version}")
+        fs, base = _fs(self.path)
+        tmp = f"{base}/.{POINTER}-{uuid.uuid4().hex}"
+        with fs.open_output_stream(tmp) as out:
+            out.write(json.dumps({"batch": batch_id, "version": version}).encode())
+        fs.move(tmp, f"{base}/{POINTER}")
+        return True
