@@ -40,6 +40,43 @@ def latest_packages(sip_packages: DataFrame) -> DataFrame:
     )
 
 
+def fetch_packages(keys: DataFrame, store, max_bytes: int | None = None) -> DataFrame:
+    """Read the package bodies of (bucket, key) rows from ``store`` on the executors:
+    (bucket, key, content, fetched_at, fetch_error). A failed read, or a body above
+    ``max_bytes``, gives null content and the error text."""
+    schema = T.StructType([
+        T.StructField("bucket", T.StringType()), T.StructField("key", T.StringType()),
+        T.StructField("content", T.BinaryType()), T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("fetch_error", T.StringType()),
+    ])
+
+    def run(batches):
+        import pyarrow as pa
+        from datetime import datetime, timezone
+        for b in batches:
+            out = {n: [] for n in schema.names}
+            for r in b.to_pylist():
+                content, error = None, None
+                try:
+                    info = store.head(r["bucket"], r["key"])
+                    if info is None:
+                        error = "NoSuchKey"
+                    elif max_bytes is not None and info.size > max_bytes:
+                        error = f"too_large: {info.size} bytes"
+                    else:
+                        content = store.read(r["bucket"], r["key"])
+                except OSError as exc:
+                    error = f"{type(exc).__name__}: {exc}"
+                for k, v in (("bucket", r["bucket"]), ("key", r["key"]), ("content", content),
+                             ("fetched_at", datetime.now(timezone.utc)), ("fetch_error", error)):
+                    out[k].append(v)
+            yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
+                ("bucket", pa.string()), ("key", pa.string()), ("content", pa.binary()),
+                ("fetched_at", pa.timestamp("us", tz="UTC")), ("fetch_error", pa.string())]))
+
+    return keys.select("bucket", "key").distinct().repartition("bucket", "key").mapInArrow(run, schema)
+
+
 def shred_packages(bodies: DataFrame) -> DataFrame:
     """Parse the ``content`` column into ``entries`` (pos, field, kind, value, items) and
     ``error`` ('malformed_xml' or null); other columns pass through, content is dropped
