@@ -36,6 +36,7 @@ def latest_packages(sip_packages: DataFrame) -> DataFrame:
             "bucket", "key",
             F.col("best.content").alias("content"),
             F.when(F.col("best").isNull(), F.col("last.fetch_error")).alias("fetch_error"),
+            F.lit(True).alias("fetched"),
         )
     )
 

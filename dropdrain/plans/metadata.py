@@ -25,7 +25,8 @@ def read_packages(spark: SparkSession, root: str) -> DataFrame:
     latest = pk.latest_packages(t.sip_packages).withColumnRenamed("key", "package")
     return pairs.select("bucket", "sid", "package").join(latest, ["bucket", "package"], "left").select(
         "bucket", "sid", "package", "content",
-        F.when(F.col("content").isNull(), F.coalesce("fetch_error", F.lit("not_fetched"))).alias("error"),
+        F.when(F.col("content").isNull(),
+               F.when(F.col("fetched").isNull(), F.lit("not_fetched")).otherwise(F.col("fetch_error"))).alias("error"),
     )
 
 
