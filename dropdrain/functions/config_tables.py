@@ -26,3 +26,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_CONFIG_ROWS) -> DataFr
     the join strategy to the planner, which then shuffles both sides."""
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def local_config(df: DataFrame, max_rows: int = MAX_CONFIG_ROWS) -> DataFrame:
+    """A configuration table as a local relation: collected once (size-checked), so
+    every later use is free and broadcasting it is safe."""
+    rows = collect_config(df, max_rows)
+    return df.sparkSession.createDataFrame(rows, df.schema)
+
+
+def column_values(df: DataFrame, column: str, max_rows: int = MAX_CONFIG_ROWS) -> list:
+    """The distinct values of one column of a configuration table."""
+    return sorted({r[0] for r in collect_config(df.select(column).distinct(), max_rows)})

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dropdrain.config import DEFAULT_DEPLOYMENTS, DEFAULT_REPOS, LISTING_AS_OF
-from dropdrain.functions.config_tables import broadcast_if_small
+from dropdrain.functions.config_tables import broadcast_if_small, column_values, local_config
 from dropdrain.functions.keys import directory_of, normalize_prefix, role_of, sid_of
 
 OBJECT_COLUMNS = ["bucket", "key", "size", "modified"]
@@ -25,9 +25,12 @@ def distinct_objects(objects: DataFrame) -> DataFrame:
 
 
 def queue_objects(objects: DataFrame, queues: DataFrame) -> DataFrame:
-    """Objects whose bucket is a queue bucket (control buckets and others dropped), copies kept."""
-    buckets = broadcast_if_small(queues.select("bucket").distinct())
-    return objects.join(buckets, "bucket", "left_semi")
+    """Objects whose bucket is a queue bucket (control buckets and others dropped), copies kept.
+
+    The queue buckets are configuration, compiled into an ``IN`` filter that the scan
+    pushes down (and that prunes partitions of a listing partitioned by bucket).
+    """
+    return objects.filter(F.col("bucket").isin(column_values(queues, "bucket")))
 
 
 def listed_objects(objects: DataFrame, queues: DataFrame) -> DataFrame:
@@ -52,14 +55,17 @@ def route_objects(objects: DataFrame, queues: DataFrame, repos=DEFAULT_REPOS,
 def queue_pause_state(objects: DataFrame, queues: DataFrame) -> DataFrame:
     """Every queue with ``paused``: true when some object in its control bucket has a key
     starting with its pause key (case-sensitive). Resume markers have no effect."""
-    q = broadcast_if_small(queues.select("bucket", "control_bucket", "pause_key"))
-    markers = objects.select(F.col("bucket").alias("control_bucket"), "key")
+    config = local_config(queues)
+    q = F.broadcast(config.select("bucket", "control_bucket", "pause_key"))
+    controls = column_values(config, "control_bucket")
+    markers = objects.filter(F.col("bucket").isin(controls)).select(F.col("bucket").alias("control_bucket"), "key")
     hits = (
         markers.join(q, (markers.control_bucket == q.control_bucket) & markers.key.startswith(q.pause_key))
         .select(q.bucket).distinct()
         .withColumn("paused", F.lit(True))
     )
-    return queues.join(broadcast_if_small(hits), "bucket", "left").withColumn(
+    # hits holds at most one row per configured queue, a size the collect above bounds.
+    return config.join(F.broadcast(hits), "bucket", "left").withColumn(
         "paused", F.coalesce("paused", F.lit(False)))
 
 
