@@ -209,3 +209,22 @@ def oversize_package_quarantine(latest: DataFrame, max_bytes: int = MAX_PACKAGE_
 
 
 MALFORMED_XML = MALFORMED
+
+
+def resubmitted_packages(root_packages: DataFrame, latest: DataFrame) -> DataFrame:
+    """Package keys listed in two or more queue buckets: how many buckets, how many of
+    those copies were fetched, whether all fetched bodies are byte-identical, and the
+    first and last listing times. ``root_packages`` holds distinct (bucket, key,
+    modified) of root-level package keys; ``latest`` the chosen fetch per key."""
+    fetched = latest.filter(F.col("content").isNotNull()).select(
+        "bucket", "key", F.sha2(F.col("content"), 256).alias("digest"))
+    return (
+        root_packages.join(fetched, ["bucket", "key"], "left")
+        .groupBy("key")
+        .agg(F.count(F.lit(1)).alias("buckets"), F.count("digest").alias("fetched"),
+             F.countDistinct("digest").alias("versions"),
+             F.min("modified").alias("first_modified"), F.max("modified").alias("last_modified"))
+        .filter(F.col("buckets") >= 2)
+        .select("key", "buckets", "fetched", (F.col("versions") <= 1).alias("same_content"),
+                "first_modified", "last_modified")
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropdrain.config import DEFAULT_INFIX, DEFAULT_RUN, MAX_PACKAGE_BYTES
+from dropdrain.operators import objects as ob
 from dropdrain.operators import packages as pk
 from dropdrain.operators import receipts as rc
 from dropdrain.operators.metadata import Crosswalk, level_of, title_fields
@@ -157,3 +158,11 @@ def delivery_status(spark: SparkSession, root: str, run: str = DEFAULT_RUN) -> D
     t = Tables(spark, root)
     plan = dr.upload_plan(dr.planned_submissions(dr.DrainInputs.from_tables(t)))
     return rc.delivery_status(plan, t.upload_receipts, run)
+
+
+def resubmitted_packages(spark: SparkSession, root: str) -> DataFrame:
+    """Root-level package keys present in more than one queue bucket."""
+    t = Tables(spark, root)
+    objs = ob.classify_objects(ob.filter_prefix(ob.listed_objects(t.drop_objects, t.queues), ""))
+    pkgs = objs.filter(F.col("role") == "package").select("bucket", "key", "modified")
+    return pk.resubmitted_packages(pkgs, pk.latest_packages(t.sip_packages))
