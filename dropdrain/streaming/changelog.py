@@ -1,0 +1,96 @@
+"""A keyed table kept by a stream as per-batch change folders plus compacted bases.
+
+The stream's own state store decides each key's current value (a streaming
+aggregation in update mode emits the keys a micro-batch changed, with their full new
+value). Each micro-batch appends those rows once, to ``changes/batch_id=N``, written
+to a temporary folder and renamed into place so a replayed batch finds its folder
+and writes nothing. Reading takes, per key, the row of the newest batch; a
+compaction writes that as a new base and records the last batch it covers, after
+which readers prune older change folders by partition. Nothing is rewritten per
+micro-batch, so a batch costs what it changed, not the table's size.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+
+import pyarrow.fs as pafs
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from dropdrain.sources.fs import resolve
+
+BASE_POINTER = "_BASE"
+
+
+class ChangelogTable:
+    def __init__(self, path: str, schema: T.StructType, keys: list[str]):
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.keys = keys
+
+    def _base(self) -> dict | None:
+        fs, base = resolve(self.path)
+        p = f"{base}/{BASE_POINTER}"
+        if fs.get_file_info(p).type != pafs.FileType.File:
+            return None
+        with fs.open_input_stream(p) as f:
+            return json.loads(f.read().decode())
+
+    def append(self, rows: DataFrame, batch_id: int) -> bool:
+        """Record a micro-batch's changed rows once; False when the batch was recorded."""
+        fs, base = resolve(self.path)
+        target = f"{base}/changes/batch_id={batch_id}"
+        if fs.get_file_info(target).type != pafs.FileType.NotFound:
+            return False
+        fs.create_dir(f"{base}/changes", recursive=True)
+        tmp = f"{base}/changes/_tmp-{batch_id}-{uuid.uuid4().hex}"
+        rows.select(*self.schema.names).write.parquet(self.path + tmp[len(base):])
+        fs.move(tmp, target)
+        return True
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The current rows: per key, the row from the newest batch (or the base)."""
+        pointer = self._base()
+        upto = pointer["upto"] if pointer else -1
+        parts = []
+        if pointer:
+            parts.append(spark.read.schema(self.schema).parquet(f"{self.path}/{pointer['version']}")
+                         .withColumn("batch_id", F.lit(upto).cast("long")))
+        fs, base = resolve(self.path)
+        if fs.get_file_info(f"{base}/changes").type == pafs.FileType.Directory:
+            with_batch = T.StructType(self.schema.fields + [T.StructField("batch_id", T.LongType())])
+            changes = spark.read.schema(with_batch) \
+                .option("basePath", f"{self.path}/changes").parquet(f"{self.path}/changes/batch_id=*")
+            parts.append(changes.filter(F.col("batch_id") > upto))
+        if not parts:
+            return spark.createDataFrame([], self.schema)
+        allrows = parts[0]
+        for p in parts[1:]:
+            allrows = allrows.unionByName(p)
+        newest = Window.partitionBy(*self.keys).orderBy(F.col("batch_id").desc())
+        return allrows.withColumn("_r", F.row_number().over(newest)).filter("_r = 1").select(*self.schema.names)
+
+    def last_batch(self) -> int:
+        fs, base = resolve(self.path)
+        sel = pafs.FileSelector(f"{base}/changes", allow_not_found=True)
+        ids = [int(i.base_name.split("=", 1)[1]) for i in fs.get_file_info(sel)
+               if i.base_name.startswith("batch_id=")]
+        pointer = self._base()
+        return max(ids + [pointer["upto"] if pointer else -1])
+
+    def compact(self, spark: SparkSession, keep=None) -> None:
+        """Write the current rows (optionally filtered by ``keep``) as a new base."""
+        upto = self.last_batch()
+        current = self.read(spark)
+        if keep is not None:
+            current = current.filter(keep)
+        version = f"base-{upto:012d}-{uuid.uuid4().hex[:8]}"
+        current.write.parquet(f"{self.path}/{version}")
+        fs, base = resolve(self.path)
+        tmp = f"{base}/.{BASE_POINTER}-{uuid.uuid4().hex}"
+        with fs.open_output_stream(tmp) as out:
+            out.write(json.dumps({"upto": upto, "version": version}).encode())
+        fs.move(tmp, f"{base}/{BASE_POINTER}")
