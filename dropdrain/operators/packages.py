@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dropdrain.config import MAX_PACKAGE_BYTES
-from dropdrain.functions.xml_shred import MALFORMED, shred_batches
+from dropdrain.functions.xml_shred import shred_batches
 
 ENTRY = T.StructType([
     T.StructField("pos", T.IntegerType()),
@@ -136,7 +136,8 @@ def clean_rows(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def value_bytes(kind: Column, value: Column) -> Column:
+def value_bytes(value: Column) -> Column:
+    """UTF-8 length of a value's text (compact JSON for lists); 0 for none."""
     return F.coalesce(F.octet_length(value), F.lit(0))
 
 
@@ -145,7 +146,7 @@ def source_field_profile(cleaned: DataFrame) -> DataFrame:
     rows = clean_rows(cleaned)
     return rows.groupBy("bucket", "field", "kind").agg(
         F.count(F.lit(1)).alias("packages"),
-        F.sum(value_bytes(F.col("kind"), F.col("value"))).cast("bigint").alias("value_bytes"),
+        F.sum(value_bytes(F.col("value"))).cast("bigint").alias("value_bytes"),
     )
 
 
@@ -208,8 +209,6 @@ def oversize_package_quarantine(latest: DataFrame, max_bytes: int = MAX_PACKAGE_
     )
 
 
-MALFORMED_XML = MALFORMED
-
 
 def resubmitted_packages(root_packages: DataFrame, latest: DataFrame) -> DataFrame:
     """Package keys listed in two or more queue buckets: how many buckets, how many of

@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dropdrain.config import DEFAULT_DEPLOYMENTS, DEFAULT_REPOS, LISTING_AS_OF
 from dropdrain.operators import objects as ob

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from dropdrain.config import DEFAULT_RUN
 from dropdrain.operators import delivery as dv
 from dropdrain.operators import objects as ob
-from dropdrain.operators import receipts as rc
 from dropdrain.operators import reports as rp
 from dropdrain.operators import tables as tb
 from dropdrain.operators.metadata import level_of, title_fields
