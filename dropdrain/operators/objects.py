@@ -153,10 +153,12 @@ def count_by_prefix(objects: DataFrame, pairs: DataFrame) -> DataFrame:
     """For each distinct (bucket, prefix): the exact number of distinct objects in the bucket
     whose key starts with the raw prefix (recursive), and whether there is any."""
     p = broadcast_if_small(pairs.select("bucket", "prefix").distinct())
-    o = distinct_objects(objects.select("bucket", "key"))
+    o = objects.select("bucket", "key")
+    # Match first, against the broadcast prefixes, then count distinct keys among the
+    # matches: the listing is never shuffled whole just to drop its repeated rows.
     counts = (
         o.join(p, (o.bucket == p.bucket) & o.key.startswith(p.prefix))
-        .groupBy(p.bucket, p.prefix).agg(F.count(F.lit(1)).alias("n"))
+        .groupBy(p.bucket, p.prefix).agg(F.countDistinct(o.key).alias("n"))
     )
     return (
         pairs.select("bucket", "prefix").distinct()

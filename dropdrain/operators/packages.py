@@ -78,21 +78,22 @@ def fetch_packages(keys: DataFrame, store, max_bytes: int | None = None) -> Data
     return keys.select("bucket", "key").distinct().repartition("bucket", "key").mapInArrow(run, schema)
 
 
-def shred_packages(bodies: DataFrame, spread: bool = True) -> DataFrame:
+def shred_packages(bodies: DataFrame, spread_by: tuple[str, ...] | None = ("bucket", "key")) -> DataFrame:
     """Parse the ``content`` column into ``entries`` (pos, field, kind, value, items) and
     ``error`` ('malformed_xml' or null); other columns pass through, content is dropped
     and ``has_content`` tells rows without a body apart. Runs as Arrow batches on the
     executors, so the bytes never leave the JVM row by row.
 
-    Parsing costs CPU per package, so with ``spread`` the bodies are first dealt
-    round-robin over a fixed number of partitions (at least the cluster's parallelism):
-    a fixed count is never coalesced by adaptive execution, and round-robin has no hot
-    key, so every core parses.
+    Parsing costs CPU per package, so the bodies are first hash-partitioned on
+    ``spread_by`` (columns unique per row) over a fixed number of partitions, at least
+    the cluster's parallelism: a fixed count is never coalesced away by adaptive
+    execution, and a unique key has no hot value, so every core parses. ``None``
+    parses in place.
     """
-    if spread:
+    if spread_by:
         spark = bodies.sparkSession
         n = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        bodies = bodies.repartition(n)
+        bodies = bodies.repartition(n, *spread_by)
     kept = [f for f in bodies.schema.fields if f.name != "content"]
     schema = T.StructType(kept + [
         T.StructField("has_content", T.BooleanType()),

@@ -37,7 +37,7 @@ class DrainInputs:
         return cls(t.queues, t.drop_objects, t.sip_packages, t.crosswalk, t.archive_fields, t.upload_receipts)
 
 
-def describe(bodies: DataFrame, cw: Crosswalk) -> DataFrame:
+def describe(bodies: DataFrame, cw: Crosswalk, spread_by=("bucket", "key")) -> DataFrame:
     """Shred, clean and translate packages: adds has_content, entries, error, clean, ids,
     translated and reject_reason to rows carrying ``content``.
 
@@ -46,7 +46,7 @@ def describe(bodies: DataFrame, cw: Crosswalk) -> DataFrame:
     array expression inlined into the predicate, which would evaluate each stage many
     times per row.
     """
-    described = with_translation(pk.with_clean(pk.shred_packages(bodies)), cw)
+    described = with_translation(pk.with_clean(pk.shred_packages(bodies, spread_by)), cw)
     return described.observe(f"described_packages_{uuid.uuid4().hex[:12]}", F.count(F.lit(1)).alias("packages"))
 
 
@@ -64,7 +64,7 @@ def validated_submissions(inputs: DrainInputs, prefix: str | None = "") -> DataF
     """Root-level submissions of all queues with their package described and a reject reason."""
     latest = pk.latest_packages(inputs.packages).withColumnRenamed("key", "package")
     joined = root_pairs(inputs, prefix).join(latest, ["bucket", "package"], "left")
-    described = describe(joined, Crosswalk.from_table(inputs.crosswalk))
+    described = describe(joined, Crosswalk.from_table(inputs.crosswalk), ("bucket", "sid"))
     return sb.validate(described)
 
 
