@@ -7,6 +7,7 @@ every use goes through a row-count check first.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,11 +29,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_CONFIG_ROWS) -> DataFr
     return F.broadcast(df) if n <= max_rows else df
 
 
+def local_frame(spark, rows: list, schema) -> DataFrame:
+    """Rows held by the driver as a JVM local relation (``LocalTableScan``), built through
+    Arrow; a plain list would become a Python-backed RDD scan."""
+    pdf = pd.DataFrame([tuple(r) for r in rows], columns=schema.names)
+    return spark.createDataFrame(pdf, schema) if rows else spark.createDataFrame([], schema)
+
+
 def local_config(df: DataFrame, max_rows: int = MAX_CONFIG_ROWS) -> DataFrame:
     """A configuration table as a local relation: collected once (size-checked), so
     every later use is free and broadcasting it is safe."""
-    rows = collect_config(df, max_rows)
-    return df.sparkSession.createDataFrame(rows, df.schema)
+    return local_frame(df.sparkSession, collect_config(df, max_rows), df.schema)
 
 
 def column_values(df: DataFrame, column: str, max_rows: int = MAX_CONFIG_ROWS) -> list:

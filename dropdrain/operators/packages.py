@@ -93,7 +93,10 @@ def shred_packages(bodies: DataFrame, spread_by: tuple[str, ...] | None = ("buck
     if spread_by:
         spark = bodies.sparkSession
         n = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        bodies = bodies.repartition(n, *spread_by)
+        # A hash expression, not the bare columns: an upstream exchange on the same
+        # columns would make this one look redundant and leave adaptive execution free
+        # to coalesce the parse into a few tasks.
+        bodies = bodies.repartition(n, F.xxhash64(*spread_by))
     kept = [f for f in bodies.schema.fields if f.name != "content"]
     schema = T.StructType(kept + [
         T.StructField("has_content", T.BooleanType()),

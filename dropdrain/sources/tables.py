@@ -6,9 +6,12 @@ extra or reordered column still loads as the operators expect.
 
 from __future__ import annotations
 
+import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from dropdrain.sources.fs import resolve
+
 #: One metadata value: kind 'string' or 'bool' uses text, kind 'list' uses items.
 VALUE = T.StructType([
     T.StructField("kind", T.StringType()),
@@ -102,14 +105,43 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+#: Fixed configuration tables, small by nature, held as local relations.
+CONFIG_TABLES = ("queues", "crosswalk", "archive_fields")
+_config_cache: dict = {}
+
+
+def _file_version(path: str):
+    """(modification time, size) of a file or folder, so a rewritten table is read again."""
+    fs, p = resolve(path)
+    info = fs.get_file_info(p)
+    if info.type == pafs.FileType.Directory:
+        infos = fs.get_file_info(pafs.FileSelector(p, recursive=True))
+        return tuple(sorted((i.path, i.mtime_ns, i.size) for i in infos))
+    return (info.mtime_ns, info.size)
+
+
+def read_config(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A configuration table as a local relation, read once per file version and
+    size-checked: compiling it into plans or broadcasting it is then free."""
+    from dropdrain.functions.config_tables import collect_config, local_frame
+    path = table_path(root, name)
+    key = (id(spark), path, _file_version(path))
+    if key not in _config_cache:
+        _config_cache[key] = collect_config(read_table(spark, root, name))
+    return local_frame(spark, _config_cache[key], SCHEMAS[name])
+
+
 class Tables:
-    """Lazy accessor for the tables of one folder: ``Tables(spark, root).drop_objects``."""
+    """Lazy accessor for the tables of one folder: ``Tables(spark, root).drop_objects``.
+    Configuration tables come back as local relations (see ``read_config``)."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
 
     def __getattr__(self, name: str) -> DataFrame:
+        if name in CONFIG_TABLES:
+            return read_config(self.spark, self.root, name)
         if name in SCHEMAS:
             return read_table(self.spark, self.root, name)
         raise AttributeError(name)
