@@ -2,7 +2,8 @@
 
 Identical word sets are collapsed first, so a description repeated many times is
 signed and compared once. Each distinct set gets a MinHash signature of
-``bands * rows`` hash minima; sets sharing any band hash become candidates, and
+``bands * rows`` hash minima (words hashed once in the JVM, the permutations applied
+with numpy in Arrow batches); sets sharing any band hash become candidates, and
 every candidate is verified with the exact Jaccard similarity, so no pair below the
 threshold is reported. With 20 bands of 5 rows a pair at similarity 0.8 is a
 candidate with probability 1 - (1 - 0.8^5)^20 > 0.999.
@@ -10,8 +11,11 @@ candidate with probability 1 - (1 - 0.8^5)^20 > 0.999.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def word_set(text: Column) -> Column:
@@ -20,15 +24,37 @@ def word_set(text: Column) -> Column:
     return F.array_sort(F.array_distinct(F.filter(words, lambda w: w != "")))
 
 
-def signatures(sets: DataFrame, bands: int = 20, rows: int = 5) -> DataFrame:
-    """(set_id, band, band_hash) for each distinct word set."""
+# Multipliers and offsets of the hash permutations, drawn once from a fixed seed so
+# every executor and every run signs alike.
+_RNG = np.random.default_rng(20260501)
+_MAX_HASHES = 512
+_MUL = (_RNG.integers(1, 2**63, _MAX_HASHES, dtype=np.uint64) | np.uint64(1))
+_ADD = _RNG.integers(0, 2**63, _MAX_HASHES, dtype=np.uint64)
+
+
+def band_hashes(word_hashes: pd.Series, bands: int, rows: int) -> pd.Series:
+    """MinHash band hashes of each row's word hashes: ``bands * rows`` permutations
+    h -> mul * h + add (mod 2^64, odd multipliers, so each is a bijection), the minimum
+    per permutation, then one combined hash per band of ``rows`` minima."""
     n = bands * rows
-    minhash = F.transform(F.sequence(F.lit(0), F.lit(n - 1)),
-                          lambda i: F.array_min(F.transform(F.col("words"), lambda w: F.xxhash64(w, i))))
-    banded = F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
-                         lambda b: F.struct(b.alias("band"), F.xxhash64(F.slice(F.col("sig"), b * rows + 1, rows)).alias("h")))
-    return sets.withColumn("sig", minhash).select("set_id", F.explode(banded).alias("b")).select(
-        "set_id", F.col("b.band").alias("band"), F.col("b.h").alias("band_hash"))
+    mul, add = _MUL[:n, None], _ADD[:n, None]
+    out = []
+    with np.errstate(over="ignore"):
+        for hs in word_hashes:
+            h = np.asarray(hs, dtype=np.int64).view(np.uint64)[None, :]
+            mins = (mul * h + add).min(axis=1).reshape(bands, rows)
+            out.append(((mins * _MUL[:rows]).sum(axis=1)).view(np.int64).tolist())
+    return pd.Series(out)
+
+
+def signatures(sets: DataFrame, bands: int = 20, rows: int = 5) -> DataFrame:
+    """(set_id, band, band_hash) for each distinct word set. Words are hashed once
+    JVM-side; the permutations run vectorised per row in an Arrow batch."""
+    if bands * rows > _MAX_HASHES:
+        raise ValueError(f"at most {_MAX_HASHES} hash functions")
+    udf = F.pandas_udf(lambda s: band_hashes(s, bands, rows), T.ArrayType(T.LongType()))
+    hashed = sets.withColumn("wh", F.transform("words", lambda w: F.xxhash64(w)))
+    return hashed.select("set_id", F.posexplode(udf("wh")).alias("band", "band_hash"))
 
 
 def similar_pairs(docs: DataFrame, threshold: float = 0.8, bands: int = 20, rows: int = 5) -> DataFrame:
