@@ -68,7 +68,7 @@ def delivered_missing_from_catalog(spark: SparkSession, root: str) -> DataFrame:
         "bucket", "sid", "identifier", "file_name", "first_completed")
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) stating what
+# Expected-result SQL (DuckDB, tables registered as views under their names) stating what
 # each job returns; tests compare the jobs with it.
 
 _EVENTS_ONCE = """(SELECT event_id, max(bucket) AS bucket, max(key) AS key,

@@ -99,7 +99,7 @@ def review_sample(spark: SparkSession, root: str, k: int = 20, seed: int = 0) ->
     return ob.review_sample(ob.pair_submissions(root_classified(t)), k, seed)
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) stating what
+# Expected-result SQL (DuckDB, tables registered as views under their names) stating what
 # each listing job returns; tests compare the jobs with it.
 
 LISTED_OBJECTS_SQL = """
