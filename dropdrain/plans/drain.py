@@ -60,19 +60,29 @@ def root_pairs(inputs: DrainInputs, prefix: str | None = "") -> DataFrame:
     return ob.pair_submissions(ob.classify_objects(objs))
 
 
-def validated_submissions(inputs: DrainInputs, prefix: str | None = "") -> DataFrame:
-    """Root-level submissions of all queues with their package described and a reject reason."""
+def validated_submissions(inputs: DrainInputs, prefix: str | None = "",
+                          described: DataFrame | None = None) -> DataFrame:
+    """Root-level submissions of all queues with their package described and a reject reason.
+
+    Without ``described``, the chosen fetch of each submission's package is joined first
+    and parsed after, so only packages of listed submissions are parsed. With a table of
+    already described packages (one row per (bucket, key)), submissions join it instead
+    and nothing is parsed again.
+    """
+    pairs = root_pairs(inputs, prefix)
+    if described is not None:
+        return sb.validate(pairs.join(described.withColumnRenamed("key", "package"), ["bucket", "package"], "left"))
     latest = pk.latest_packages(inputs.packages).withColumnRenamed("key", "package")
-    joined = root_pairs(inputs, prefix).join(latest, ["bucket", "package"], "left")
-    described = describe(joined, Crosswalk.from_table(inputs.crosswalk), ("bucket", "sid"))
-    return sb.validate(described)
+    joined = pairs.join(latest, ["bucket", "package"], "left")
+    return sb.validate(describe(joined, Crosswalk.from_table(inputs.crosswalk), ("bucket", "sid")))
 
 
-def planned_submissions(inputs: DrainInputs, infix: str = DEFAULT_INFIX, prefix: str | None = "") -> DataFrame:
+def planned_submissions(inputs: DrainInputs, infix: str = DEFAULT_INFIX, prefix: str | None = "",
+                        described: DataFrame | None = None) -> DataFrame:
     """Validated submissions with their queue's pause state, upload name and file metadata."""
     pause = ob.queue_pause_state(inputs.objects, inputs.queues).select("bucket", "paused")
     titles = title_fields(inputs.archive_fields)
-    v = validated_submissions(inputs, prefix).join(F.broadcast(pause), "bucket", "left")
+    v = validated_submissions(inputs, prefix, described).join(F.broadcast(pause), "bucket", "left")
     return sb.with_plan(v.withColumn("paused", F.coalesce("paused", F.lit(False))), titles, infix)
 
 
