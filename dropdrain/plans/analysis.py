@@ -21,6 +21,8 @@ def _cleaned(t: Tables) -> DataFrame:
 
 
 def near_duplicate_descriptions(spark: SparkSession, root: str, threshold: float = 0.8) -> DataFrame:
+    """Pairs of packages whose descriptions share at least ``threshold`` of their word sets
+    (Jaccard)."""
     rows = pk.clean_rows(_cleaned(Tables(spark, root)))
     docs = rows.filter((F.col("field") == "dc_description") & (F.col("kind") == "string")).select(
         "bucket", "key", F.col("value").alias("text"))
@@ -51,6 +53,8 @@ def _holdout(df: DataFrame) -> F.Column:
 
 
 def infer_mediatype(spark: SparkSession, root: str) -> DataFrame:
+    """A predicted media type, with confidence, for packages whose type is missing or
+    unmapped, from title, description and subjects."""
     docs, labels = _labelled(Tables(spark, root))
     model, priors = nb.fit(docs.filter(F.col("label").isNotNull()))
     targets = docs.filter(F.col("label").isNull())

@@ -16,28 +16,36 @@ from dropdrain.sources.tables import Tables
 
 
 def sync_object_state(spark: SparkSession, root: str) -> DataFrame:
+    """The current-object table implied by all notifications: per key, the newest event by
+    sequencer, if it is a creation."""
     return ev.object_state(Tables(spark, root).object_events)
 
 
 def late_event_report(spark: SparkSession, root: str, lateness: timedelta = timedelta(hours=1)) -> DataFrame:
+    """Notifications first received more than ``lateness`` after the change they report."""
     return ev.late_events(Tables(spark, root).object_events, lateness)
 
 
 def listing_event_reconciliation(spark: SparkSession, root: str, as_of: datetime = LISTING_AS_OF) -> DataFrame:
+    """Keys where the listing snapshot and the notification state before it disagree."""
     t = Tables(spark, root)
     return ev.listing_event_reconciliation(t.drop_objects, t.object_events, as_of)
 
 
 def overwritten_objects(spark: SparkSession, root: str) -> DataFrame:
+    """Keys created more than once, with first and latest sizes."""
     return ev.overwritten_objects(Tables(spark, root).object_events)
 
 
 def pause_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """The periods during which each queue had at least one pause marker."""
     t = Tables(spark, root)
     return ev.pause_intervals(t.queues, t.object_events)
 
 
 def completion_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Per queue, how long submissions waited from first arrival to completed delivery
+    (lower median and maximum hours)."""
     t = Tables(spark, root)
     arrived = ev.arrivals(t.object_events)
     done = rc.first_completion(t.upload_receipts)
@@ -50,18 +58,23 @@ def completion_latency(spark: SparkSession, root: str) -> DataFrame:
 
 
 def delivery_attempt_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per submission: delivery runs attempted, runs that failed, the first completing run
+    and the last run."""
     return rc.delivery_attempt_history(Tables(spark, root).upload_receipts)
 
 
 def receipt_error_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Failed responses grouped by run, status code and error class."""
     return rc.receipt_error_summary(Tables(spark, root).upload_receipts)
 
 
 def run_throughput(spark: SparkSession, root: str) -> DataFrame:
+    """Per run and queue: submissions completed and failed, first and last response."""
     return rc.run_throughput(Tables(spark, root).upload_receipts)
 
 
 def delivered_missing_from_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Completed deliveries whose file the catalog does not list."""
     t = Tables(spark, root)
     files = t.catalog_files.select("identifier", F.col("name").alias("file_name"))
     return rc.completed_files(t.upload_receipts).join(files, ["identifier", "file_name"], "left_anti").select(

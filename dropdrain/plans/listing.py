@@ -29,21 +29,29 @@ def scan_objects(spark: SparkSession, root: str) -> DataFrame:
 
 def route_objects(spark: SparkSession, root: str, repos=DEFAULT_REPOS,
                   deployments=DEFAULT_DEPLOYMENTS) -> DataFrame:
+    """Objects of the requested repository and deployment queues (names matched after case
+    folding), each labelled with its queue."""
     t = Tables(spark, root)
     return ob.route_objects(t.drop_objects, t.queues, repos, deployments)
 
 
 def skip_paused(spark: SparkSession, root: str) -> DataFrame:
+    """Objects of queue buckets whose queue is not paused; a queue is paused while any key
+    in its control bucket starts with its pause key."""
     t = Tables(spark, root)
     return ob.skip_paused(listed(t), t.queues, t.drop_objects).select(*ob.OBJECT_COLUMNS)
 
 
 def filter_prefix(spark: SparkSession, root: str, prefix: str | None = "") -> DataFrame:
+    """Queue-bucket objects whose directory is exactly ``prefix`` ('' for root level, None
+    for all); not recursive."""
     t = Tables(spark, root)
     return ob.filter_prefix(listed(t), prefix).select(*ob.OBJECT_COLUMNS)
 
 
 def classify_objects(spark: SparkSession, root: str) -> DataFrame:
+    """Every queue-bucket object with its directory, submission id (key minus last
+    extension) and role (package or data file)."""
     t = Tables(spark, root)
     return ob.classify_objects(listed(t)).select("bucket", "key", "size", "directory", "sid", "role")
 
@@ -52,16 +60,22 @@ PAIR_COLUMNS = ["bucket", "sid", "package", "package_size", "data_file", "data_s
 
 
 def pair_submissions(spark: SparkSession, root: str, prefix: str | None = "") -> DataFrame:
+    """One row per (bucket, submission id) in a directory: the winning package and data file
+    (smallest keys), their sizes and the part count."""
     t = Tables(spark, root)
     return ob.pair_submissions(root_classified(t, prefix)).select(*PAIR_COLUMNS)
 
 
 def find_duplicates(spark: SparkSession, root: str, prefix: str | None = "") -> DataFrame:
+    """Keys that lost their submission slot to a smaller key of the same role, with the
+    winner; they are neither delivered nor deleted."""
     t = Tables(spark, root)
     return ob.find_duplicates(root_classified(t, prefix))
 
 
 def count_by_prefix(spark: SparkSession, root: str, pairs: DataFrame | None = None) -> DataFrame:
+    """For (bucket, prefix) pairs (by default each queue's pause key, resume key and
+    'held/'), how many distinct objects start with the prefix."""
     t = Tables(spark, root)
     if pairs is None:
         pairs = ob.default_prefix_pairs(t.queues)
@@ -69,32 +83,44 @@ def count_by_prefix(spark: SparkSession, root: str, pairs: DataFrame | None = No
 
 
 def held_submissions(spark: SparkSession, root: str) -> DataFrame:
+    """Submissions parked in sub-directories, which a root-level drain never sees: winners
+    per role and key count per directory."""
     t = Tables(spark, root)
     return ob.held_submissions(ob.classify_objects(ob.queue_objects(t.drop_objects, t.queues)))
 
 
 def queue_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Per queue, what waits in its bucket: objects, bytes, submission ids, half-submissions
+    and the oldest object."""
     t = Tables(spark, root)
     return ob.queue_backlog(t.drop_objects, t.queues)
 
 
 def stale_half_submissions(spark: SparkSession, root: str, as_of: datetime = LISTING_AS_OF,
                            days: int = 7) -> DataFrame:
+    """Root-level submissions missing one half for more than ``days`` before ``as_of``, with
+    which half is missing and for how long."""
     t = Tables(spark, root)
     return ob.stale_half_submissions(ob.pair_submissions(root_classified(t)), as_of, days)
 
 
 def object_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per queue, the exact data-file count and approximate p50, p90 and p99 sizes from a
+    mergeable quantile sketch."""
     t = Tables(spark, root)
     return ob.object_size_quantiles(ob.classify_objects(listed(t)))
 
 
 def resubmitted_data_files(spark: SparkSession, root: str) -> DataFrame:
+    """Data files whose content (entity tag and size) is held by two or more keys, with how
+    many buckets and submissions hold it."""
     t = Tables(spark, root)
     return ob.resubmitted_data_files(ob.classify_objects(ob.queue_objects(t.drop_objects, t.queues)))
 
 
 def review_sample(spark: SparkSession, root: str, k: int = 20, seed: int = 0) -> DataFrame:
+    """A seeded uniform sample of up to ``k`` root-level submissions per queue, for manual
+    review of metadata quality."""
     t = Tables(spark, root)
     return ob.review_sample(ob.pair_submissions(root_classified(t)), k, seed)
 

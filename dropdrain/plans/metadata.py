@@ -32,11 +32,14 @@ def read_packages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_packages(spark: SparkSession, root: str) -> DataFrame:
+    """Each fetched package shredded into ordered, typed top-level entries, or one
+    'malformed_xml' row."""
     t = Tables(spark, root)
     return pk.parse_rows(pk.shred_packages(pk.latest_packages(t.sip_packages)))
 
 
 def clean_metadata(spark: SparkSession, root: str) -> DataFrame:
+    """Per package and field, the last non-blank value; blank fields are dropped."""
     t = Tables(spark, root)
     return pk.clean_rows(pk.with_clean(pk.shred_packages(pk.latest_packages(t.sip_packages))))
 
@@ -46,6 +49,8 @@ def well_formed(described: DataFrame) -> DataFrame:
 
 
 def extract_identifiers(spark: SparkSession, root: str) -> DataFrame:
+    """Each package's dc_identifier entries split into scheme and value, schemes renamed by
+    the crosswalk, or a 'bad_identifier' row."""
     t = Tables(spark, root)
     d = well_formed(_described(t))
     ok = d.filter(~F.col("id_bad")).select("bucket", "key", F.explode("ids").alias("i")).select(
@@ -70,10 +75,14 @@ def translated_rows(described: DataFrame) -> DataFrame:
 
 
 def translate_metadata(spark: SparkSession, root: str) -> DataFrame:
+    """Each package's source fields translated into target fields through the crosswalk, or
+    one row with the reason it is rejected."""
     return translated_rows(_described(Tables(spark, root)))
 
 
 def partition_metadata(spark: SparkSession, root: str) -> DataFrame:
+    """Translated fields of accepted packages, each marked title-level or file-level by the
+    archive's field table."""
     t = Tables(spark, root)
     titles = title_fields(t.archive_fields)
     rows = translated_rows(_described(t)).filter(F.col("reject_reason").isNull())
@@ -93,21 +102,29 @@ def load_packages_rows(described: DataFrame) -> DataFrame:
 
 
 def source_field_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per queue, source field and value kind: how many packages carry it and the UTF-8
+    bytes of their values."""
     t = Tables(spark, root)
     return pk.source_field_profile(pk.with_clean(pk.shred_packages(pk.latest_packages(t.sip_packages))))
 
 
 def package_encoding_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per fetched package: declared encoding, whether the bytes decode in it, any byte
+    above 127, and its length."""
     t = Tables(spark, root)
     return pk.package_encoding_audit(pk.latest_packages(t.sip_packages))
 
 
 def oversize_package_quarantine(spark: SparkSession, root: str, max_bytes: int = MAX_PACKAGE_BYTES) -> DataFrame:
+    """Packages to set aside before parsing: larger than ``max_bytes``, or declaring a
+    document type."""
     t = Tables(spark, root)
     return pk.oversize_package_quarantine(pk.latest_packages(t.sip_packages), max_bytes)
 
 
 def unmapped_field_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per queue, the source fields that no crosswalk rule translates, with how many
+    packages carry each."""
     t = Tables(spark, root)
     mapped = Crosswalk.from_table(t.crosswalk).mapped_fields() + ["dc_identifier"]
     rows = pk.clean_rows(pk.with_clean(pk.shred_packages(pk.latest_packages(t.sip_packages))))
@@ -116,6 +133,7 @@ def unmapped_field_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def identifier_scheme_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per queue and identifier scheme: entries, packages and distinct values."""
     ids = extract_identifiers(spark, root).filter(F.col("error").isNull())
     return ids.groupBy("bucket", "scheme").agg(
         F.count(F.lit(1)).alias("entries"),
@@ -125,16 +143,22 @@ def identifier_scheme_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_submissions(spark: SparkSession, root: str) -> DataFrame:
+    """Each root-level submission with the first reason it cannot be delivered (or none) and
+    its target identifier."""
     t = Tables(spark, root)
     return dr.validated_submissions(dr.DrainInputs.from_tables(t)).select("bucket", "sid", "reject_reason", "identifier")
 
 
 def plan_uploads(spark: SparkSession, root: str, infix: str = DEFAULT_INFIX) -> DataFrame:
+    """The dry-run plan: one row per upload of a valid submission in an active queue, with
+    its file name and file-level metadata as JSON."""
     t = Tables(spark, root)
     return dr.upload_plan(dr.planned_submissions(dr.DrainInputs.from_tables(t), infix))
 
 
 def ready_submissions(spark: SparkSession, root: str, infix: str = DEFAULT_INFIX) -> DataFrame:
+    """For active queues, which root-level submissions are ready, to which item and under
+    what name, or why not."""
     t = Tables(spark, root)
     planned = dr.planned_submissions(dr.DrainInputs.from_tables(t), infix).filter(~F.col("paused"))
     ready = F.col("reject_reason").isNull()
@@ -149,12 +173,15 @@ def ready_submissions(spark: SparkSession, root: str, infix: str = DEFAULT_INFIX
 
 
 def drain_queues(spark: SparkSession, root: str, run: str = DEFAULT_RUN) -> DataFrame:
+    """Every root-level submission's outcome for one delivery run: paused, a reject reason,
+    completed or delivery_failed."""
     t = Tables(spark, root)
     planned = dr.planned_submissions(dr.DrainInputs.from_tables(t))
     return dr.drain_outcomes(planned, t.upload_receipts, run).select(*dr.DRAIN_COLUMNS)
 
 
 def delivery_status(spark: SparkSession, root: str, run: str = DEFAULT_RUN) -> DataFrame:
+    """Per planned upload, the response parts of one run and whether that run completed it."""
     t = Tables(spark, root)
     plan = dr.upload_plan(dr.planned_submissions(dr.DrainInputs.from_tables(t)))
     return rc.delivery_status(plan, t.upload_receipts, run)

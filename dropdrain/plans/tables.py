@@ -27,11 +27,14 @@ def load_object_listing(spark: SparkSession, root: str) -> DataFrame:
 
 
 def listing_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct listing rows that fail validation, with the first reason."""
     checked = tb.validate_listing(Tables(spark, root).drop_objects)
     return checked.filter(F.col("reason").isNotNull())
 
 
 def load_packages(spark: SparkSession, root: str) -> DataFrame:
+    """The durable package metadata table: clean fields of readable, well-formed packages
+    and one quarantine row per other package."""
     t = Tables(spark, root)
     return load_packages_rows(dr.described_packages(t.sip_packages, t.crosswalk))
 
@@ -42,6 +45,7 @@ def _planned_and_outcomes(t: Tables, run: str):
 
 
 def record_deliveries(spark: SparkSession, root: str, run: str = DEFAULT_RUN) -> DataFrame:
+    """The new catalog file table with the run's completed deliveries inserted or replaced."""
     t = Tables(spark, root)
     titles = title_fields(t.archive_fields)
     _, outcomes = _planned_and_outcomes(t, run)
@@ -53,6 +57,8 @@ def record_deliveries(spark: SparkSession, root: str, run: str = DEFAULT_RUN) ->
 
 
 def update_title_metadata(spark: SparkSession, root: str, run: str = DEFAULT_RUN) -> DataFrame:
+    """The new catalog item snapshot, as (identifier, field) rows, with the run's
+    title-level fields upserted."""
     t = Tables(spark, root)
     titles = title_fields(t.archive_fields)
     _, outcomes = _planned_and_outcomes(t, run)
