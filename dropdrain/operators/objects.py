@@ -48,7 +48,8 @@ def select_queues(queues: DataFrame, repos=DEFAULT_REPOS, deployments=DEFAULT_DE
 def route_objects(objects: DataFrame, queues: DataFrame, repos=DEFAULT_REPOS,
                   deployments=DEFAULT_DEPLOYMENTS) -> DataFrame:
     """Distinct objects of the selected queues, labelled with their repo and deployment."""
-    selected = broadcast_if_small(select_queues(queues, repos, deployments).select("bucket", "repo", "deployment"))
+    selected = F.broadcast(select_queues(local_config(queues), repos, deployments).select(
+        "bucket", "repo", "deployment"))
     return distinct_objects(objects.select(*OBJECT_COLUMNS).join(selected, "bucket"))
 
 
@@ -73,8 +74,9 @@ def skip_paused(objects: DataFrame, queues: DataFrame, listing: DataFrame | None
     """Objects of queue buckets whose queue is not paused. Markers are looked up in
     ``listing`` (the whole store listing, control buckets included), by default ``objects``."""
     markers = objects if listing is None else listing
-    active = broadcast_if_small(queue_pause_state(markers, queues).filter(~F.col("paused")).select("bucket"))
-    return objects.join(active, "bucket", "left_semi")
+    # One row per configured queue: the active buckets become a pushed-down IN filter.
+    active = column_values(queue_pause_state(markers, queues).filter(~F.col("paused")), "bucket")
+    return objects.filter(F.col("bucket").isin(active))
 
 
 def filter_prefix(objects: DataFrame, prefix: str | None = "") -> DataFrame:

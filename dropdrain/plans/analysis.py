@@ -71,10 +71,10 @@ def mediatype_holdout_accuracy(spark: SparkSession, root: str) -> DataFrame:
     model, priors = nb.fit(train)
     pred = nb.predict(test, ["bucket", "key"], model, priors, labels).withColumnRenamed("label", "predicted")
     majority = train.groupBy("label").count().orderBy(F.col("count").desc(), "label").limit(1).select(
-        F.col("label").alias("majority"))
-    scored = test.join(pred, ["bucket", "key"]).join(F.broadcast(majority), how="inner")
+        "label").scalar()
+    scored = test.join(pred, ["bucket", "key"])
     return scored.agg(
         F.avg((F.col("predicted") == F.col("label")).cast("double")).alias("accuracy"),
-        F.avg((F.col("majority") == F.col("label")).cast("double")).alias("baseline"),
+        F.avg((F.col("label") == majority).cast("double")).alias("baseline"),
         F.count(F.lit(1)).alias("held_out"),
     )

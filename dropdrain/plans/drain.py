@@ -82,6 +82,7 @@ def planned_submissions(inputs: DrainInputs, infix: str = DEFAULT_INFIX, prefix:
     """Validated submissions with their queue's pause state, upload name and file metadata."""
     pause = ob.queue_pause_state(inputs.objects, inputs.queues).select("bucket", "paused")
     titles = title_fields(inputs.archive_fields)
+    # One row per configured queue: a bound the configuration check already proves.
     v = validated_submissions(inputs, prefix, described).join(F.broadcast(pause), "bucket", "left")
     return sb.with_plan(v.withColumn("paused", F.coalesce("paused", F.lit(False))), titles, infix)
 
