@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from dropdrain.config import DEFAULT_RUN
 from dropdrain.operators import delivery as dv
 from dropdrain.operators import objects as ob
+from dropdrain.operators import packages as pk
 from dropdrain.operators import reports as rp
 from dropdrain.operators import tables as tb
-from dropdrain.operators.metadata import level_of, title_fields
+from dropdrain.operators.metadata import Crosswalk, level_of, title_fields
 from dropdrain.plans import drain as dr
-from dropdrain.plans.metadata import load_packages_rows
+from dropdrain.plans.metadata import load_packages_rows, ready_submissions
+from dropdrain.sources.snapshots import current_version, read_snapshot, write_snapshot
 from dropdrain.sources.tables import Tables
 
 
@@ -88,3 +90,53 @@ def transfer_objects(spark: SparkSession, root: str, overwrite: bool = False) ->
     t = Tables(spark, root)
     listed = ob.listed_objects(t.drop_objects, t.queues)
     return dv.transfer_outcomes(dv.held_manifest(listed), listed, overwrite)
+
+
+# Writers: each call writes a new version of its tables and makes it current
+# atomically, so readers see the old or the new snapshot and a rerun replaces it.
+
+def write_object_listing(spark: SparkSession, root: str, out: str) -> dict[str, str]:
+    """Write the validated listing partitioned by bucket to ``out``/listing and the
+    failing rows with their reason to ``out``/listing_quarantine."""
+    checked = tb.validate_listing(Tables(spark, root).drop_objects)
+    checked = spark.read.parquet(write_snapshot(checked, f"{out}/listing_checked"))
+    return {
+        "listing": write_snapshot(checked.filter(F.col("reason").isNull()).drop("reason"), f"{out}/listing", ["bucket"]),
+        "quarantine": write_snapshot(checked.filter(F.col("reason").isNotNull()), f"{out}/listing_quarantine"),
+    }
+
+
+def write_package_metadata(spark: SparkSession, root: str, out: str, max_bytes: int | None = None) -> dict[str, str]:
+    """Write the package metadata table to ``out``/packages, replacing earlier rows of the
+    same (bucket, key). With ``max_bytes``, packages that are too large or declare a
+    document type are first written to ``out``/package_quarantine and not parsed."""
+    t = Tables(spark, root)
+    latest = pk.latest_packages(t.sip_packages)
+    paths = {}
+    if max_bytes is not None:
+        held = pk.oversize_package_quarantine(latest, max_bytes)
+        paths["quarantine"] = write_snapshot(held, f"{out}/package_quarantine")
+        latest = latest.join(spark.read.parquet(paths["quarantine"]).select("bucket", "key"), ["bucket", "key"],
+                             "left_anti")
+    rows = load_packages_rows(dr.describe(latest, Crosswalk.from_table(t.crosswalk)))
+    table = f"{out}/packages"
+    if current_version(table) is not None:
+        earlier = read_snapshot(spark, table)
+        rows = earlier.join(rows.select("bucket", "key").distinct(), ["bucket", "key"], "left_anti").unionByName(rows)
+    paths["packages"] = write_snapshot(rows, table)
+    return paths
+
+
+def write_catalog_files(spark: SparkSession, root: str, out: str, run: str = DEFAULT_RUN) -> str:
+    """Write the catalog file table with the run's deliveries recorded, as a new snapshot."""
+    return write_snapshot(record_deliveries(spark, root, run), f"{out}/catalog_files")
+
+
+def write_catalog_items(spark: SparkSession, root: str, out: str, run: str = DEFAULT_RUN) -> str:
+    """Write the catalog item snapshot with the run's title-level fields upserted."""
+    return write_snapshot(tb.rows_to_items(update_title_metadata(spark, root, run)), f"{out}/catalog_items")
+
+
+def write_ready_plan(spark: SparkSession, root: str, out: str) -> str:
+    """Write the dry-run plan of ready submissions as a table; nothing is sent or deleted."""
+    return write_snapshot(ready_submissions(spark, root), f"{out}/ready")
