@@ -8,6 +8,7 @@ writes (receipts, rejects, removals, report) around it.
 from __future__ import annotations
 
 import uuid
+from collections import OrderedDict
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,7 @@ from dropdrain.operators import packages as pk
 from dropdrain.operators import receipts as rc
 from dropdrain.operators import submissions as sb
 from dropdrain.operators.metadata import Crosswalk, title_fields, with_translation
+from dropdrain.sources.tables import Tables, file_version, table_path
 
 
 @dataclass
@@ -100,3 +102,40 @@ def drain_outcomes(planned: DataFrame, receipts: DataFrame, run: str = DEFAULT_R
 
 
 DRAIN_COLUMNS = ["bucket", "sid", "package", "data_file", "outcome", "identifier", "name"]
+
+
+# Plans shared by the jobs of one session. Building a drain plan costs a second or two
+# of analysis, whatever the data size; jobs over the same tables reuse one plan object
+# (not cached data) as long as none of its input files changed.
+DRAIN_TABLES = ("queues", "drop_objects", "sip_packages", "crosswalk", "archive_fields")
+_MEMO_SIZE = 32
+_plans: OrderedDict = OrderedDict()
+
+
+def _shared(spark, root: str, what: tuple, tables: tuple, build):
+    key = (id(spark), root, what, tuple(file_version(table_path(root, n)) for n in tables))
+    if key in _plans:
+        _plans.move_to_end(key)
+    else:
+        _plans[key] = build()
+        if len(_plans) > _MEMO_SIZE:
+            _plans.popitem(last=False)
+    return _plans[key]
+
+
+def session_described(spark, root: str) -> DataFrame:
+    """Described packages of the tables under ``root``, planned once per session."""
+    return _shared(spark, root, ("described",), ("sip_packages", "crosswalk"),
+                   lambda: described_packages(Tables(spark, root).sip_packages, Tables(spark, root).crosswalk))
+
+
+def session_validated(spark, root: str) -> DataFrame:
+    """Validated root-level submissions of the tables under ``root``, planned once per session."""
+    return _shared(spark, root, ("validated",), DRAIN_TABLES,
+                   lambda: validated_submissions(DrainInputs.from_tables(Tables(spark, root))))
+
+
+def session_planned(spark, root: str, infix: str = DEFAULT_INFIX) -> DataFrame:
+    """Planned root-level submissions of the tables under ``root``, planned once per session."""
+    return _shared(spark, root, ("planned", infix), DRAIN_TABLES,
+                   lambda: planned_submissions(DrainInputs.from_tables(Tables(spark, root)), infix))

@@ -16,7 +16,7 @@ from dropdrain.sources.tables import Tables
 
 
 def _described(t: Tables) -> DataFrame:
-    return dr.described_packages(t.sip_packages, t.crosswalk)
+    return dr.session_described(t.spark, t.root)
 
 
 def read_packages(spark: SparkSession, root: str) -> DataFrame:
@@ -146,21 +146,21 @@ def validate_submissions(spark: SparkSession, root: str) -> DataFrame:
     """Each root-level submission with the first reason it cannot be delivered (or none) and
     its target identifier."""
     t = Tables(spark, root)
-    return dr.validated_submissions(dr.DrainInputs.from_tables(t)).select("bucket", "sid", "reject_reason", "identifier")
+    return dr.session_validated(t.spark, t.root).select("bucket", "sid", "reject_reason", "identifier")
 
 
 def plan_uploads(spark: SparkSession, root: str, infix: str = DEFAULT_INFIX) -> DataFrame:
     """The dry-run plan: one row per upload of a valid submission in an active queue, with
     its file name and file-level metadata as JSON."""
     t = Tables(spark, root)
-    return dr.upload_plan(dr.planned_submissions(dr.DrainInputs.from_tables(t), infix))
+    return dr.upload_plan(dr.session_planned(t.spark, t.root, infix))
 
 
 def ready_submissions(spark: SparkSession, root: str, infix: str = DEFAULT_INFIX) -> DataFrame:
     """For active queues, which root-level submissions are ready, to which item and under
     what name, or why not."""
     t = Tables(spark, root)
-    planned = dr.planned_submissions(dr.DrainInputs.from_tables(t), infix).filter(~F.col("paused"))
+    planned = dr.session_planned(t.spark, t.root, infix).filter(~F.col("paused"))
     ready = F.col("reject_reason").isNull()
     return planned.select(
         "bucket", "sid",
@@ -176,14 +176,14 @@ def drain_queues(spark: SparkSession, root: str, run: str = DEFAULT_RUN) -> Data
     """Every root-level submission's outcome for one delivery run: paused, a reject reason,
     completed or delivery_failed."""
     t = Tables(spark, root)
-    planned = dr.planned_submissions(dr.DrainInputs.from_tables(t))
+    planned = dr.session_planned(t.spark, t.root)
     return dr.drain_outcomes(planned, t.upload_receipts, run).select(*dr.DRAIN_COLUMNS)
 
 
 def delivery_status(spark: SparkSession, root: str, run: str = DEFAULT_RUN) -> DataFrame:
     """Per planned upload, the response parts of one run and whether that run completed it."""
     t = Tables(spark, root)
-    plan = dr.upload_plan(dr.planned_submissions(dr.DrainInputs.from_tables(t)))
+    plan = dr.upload_plan(dr.session_planned(t.spark, t.root))
     return rc.delivery_status(plan, t.upload_receipts, run)
 
 

@@ -38,11 +38,11 @@ def load_packages(spark: SparkSession, root: str) -> DataFrame:
     """The durable package metadata table: clean fields of readable, well-formed packages
     and one quarantine row per other package."""
     t = Tables(spark, root)
-    return load_packages_rows(dr.described_packages(t.sip_packages, t.crosswalk))
+    return load_packages_rows(dr.session_described(t.spark, t.root))
 
 
 def _planned_and_outcomes(t: Tables, run: str):
-    planned = dr.planned_submissions(dr.DrainInputs.from_tables(t))
+    planned = dr.session_planned(t.spark, t.root)
     return planned, dr.drain_outcomes(planned, t.upload_receipts, run)
 
 

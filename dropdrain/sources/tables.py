@@ -110,7 +110,7 @@ CONFIG_TABLES = ("queues", "crosswalk", "archive_fields")
 _config_cache: dict = {}
 
 
-def _file_version(path: str):
+def file_version(path: str):
     """(modification time, size) of a file or folder, so a rewritten table is read again."""
     fs, p = resolve(path)
     info = fs.get_file_info(p)
@@ -125,7 +125,7 @@ def read_config(spark: SparkSession, root: str, name: str) -> DataFrame:
     size-checked: compiling it into plans or broadcasting it is then free."""
     from dropdrain.functions.config_tables import collect_config, local_frame
     path = table_path(root, name)
-    key = (id(spark), path, _file_version(path))
+    key = (id(spark), path, file_version(path))
     if key not in _config_cache:
         _config_cache[key] = collect_config(read_table(spark, root, name))
     return local_frame(spark, _config_cache[key], SCHEMAS[name])
