@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dropdrain.session import materialize
+
 
 def tokens(*texts: Column) -> Column:
     """Lower-cased word tokens of the given text columns (nulls skipped)."""
@@ -24,8 +26,8 @@ def fit(train: DataFrame, alpha: float = 1.0) -> tuple[DataFrame, DataFrame]:
     unseen_logp), unseen_logp being the smoothed log probability of a token the label
     never produced. Vocabulary size and document count are scalar subqueries.
     """
-    counts = train.select("label", F.explode("tokens").alias("token")).groupBy("label", "token").agg(
-        F.count(F.lit(1)).alias("c"))
+    counts = materialize(train.select("label", F.explode("tokens").alias("token")).groupBy("label", "token").agg(
+        F.count(F.lit(1)).alias("c")))
     vocab = counts.select("token").distinct().agg(F.count(F.lit(1))).scalar()
     n_docs = train.agg(F.count(F.lit(1))).scalar()
     totals = counts.groupBy("label").agg(F.sum("c").alias("total"))
@@ -36,9 +38,11 @@ def fit(train: DataFrame, alpha: float = 1.0) -> tuple[DataFrame, DataFrame]:
         .select("label", F.log(F.col("docs") / n_docs).alias("log_prior"),
                 F.log(F.lit(alpha) / denom).alias("unseen_logp"), denom.alias("denom"))
     )
+    # The label table has one row per configured label.
+    labels = materialize(labels)
     model = counts.join(F.broadcast(labels.select("label", "denom")), "label").select(
         "token", "label", F.log((F.col("c") + F.lit(alpha)) / F.col("denom")).alias("logp"))
-    return model, labels.drop("denom")
+    return materialize(model), labels.drop("denom")
 
 
 def predict(docs: DataFrame, keys: list[str], token_model: DataFrame, label_model: DataFrame,

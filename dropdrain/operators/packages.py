@@ -121,13 +121,13 @@ def with_clean(shredded: DataFrame) -> DataFrame:
 
 def parse_rows(shredded: DataFrame) -> DataFrame:
     """Flat parse output: one row per entry, or one error row for a malformed package."""
-    shredded = shredded.filter(F.col("has_content"))
-    ok = shredded.filter(F.col("error").isNull()).select(
-        "bucket", "key", F.explode("entries").alias("e"), "error")
-    bad = shredded.filter(F.col("error").isNotNull())
     cols = ["pos", "field", "kind", "value"]
-    return ok.select("bucket", "key", *[F.col("e")[c].alias(c) for c in cols], "error").unionByName(
-        bad.select("bucket", "key", *[F.lit(None).cast(ENTRY[c].dataType).alias(c) for c in cols], "error"))
+    blank_row = F.array(F.struct(*[F.lit(None).cast(ENTRY[c].dataType).alias(c) for c in cols]))
+    rows = F.when(F.col("error").isNull(), F.transform("entries", lambda e: F.struct(*[e[c].alias(c) for c in cols])))
+    # One pass: a malformed package explodes into a single row of nulls beside its error.
+    return shredded.filter(F.col("has_content")).select(
+        "bucket", "key", F.explode(rows.otherwise(blank_row)).alias("e"), "error").select(
+        "bucket", "key", *[F.col("e")[c].alias(c) for c in cols], "error")
 
 
 def clean_rows(cleaned: DataFrame) -> DataFrame:

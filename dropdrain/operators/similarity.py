@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dropdrain.session import materialize
+
 
 def word_set(text: Column) -> Column:
     """Distinct white-space separated tokens, lower-cased, sorted."""
@@ -60,8 +62,9 @@ def signatures(sets: DataFrame, bands: int = 20, rows: int = 5) -> DataFrame:
 def similar_pairs(docs: DataFrame, threshold: float = 0.8, bands: int = 20, rows: int = 5) -> DataFrame:
     """Pairs of documents (bucket, key, text) with word-set Jaccard similarity of at least
     ``threshold``: (bucket_a, key_a, bucket_b, key_b, similarity), (a) < (b)."""
-    d = docs.withColumn("words", word_set(F.col("text"))).filter(F.size("words") > 0).withColumn(
-        "set_id", F.sha2(F.array_join("words", "\u0001"), 256))
+    # Read four times below (sets, members of both sides, identical sets): computed once.
+    d = materialize(docs.withColumn("words", word_set(F.col("text"))).filter(F.size("words") > 0).withColumn(
+        "set_id", F.sha2(F.array_join("words", "\u0001"), 256)))
     sets = d.select("set_id", "words").dropDuplicates(["set_id"])
     sig = signatures(sets, bands, rows)
     cand = (

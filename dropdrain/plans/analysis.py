@@ -10,6 +10,7 @@ from dropdrain.operators import classifier as nb
 from dropdrain.operators import packages as pk
 from dropdrain.operators.metadata import Crosswalk, field_entry
 from dropdrain.operators.similarity import similar_pairs
+from dropdrain.session import materialize
 from dropdrain.sources.tables import Tables
 
 TYPE_FIELD = "dc_type"
@@ -56,6 +57,7 @@ def infer_mediatype(spark: SparkSession, root: str) -> DataFrame:
     """A predicted media type, with confidence, for packages whose type is missing or
     unmapped, from title, description and subjects."""
     docs, labels = _labelled(Tables(spark, root))
+    docs = materialize(docs)  # read by fitting and by prediction: parse once
     model, priors = nb.fit(docs.filter(F.col("label").isNotNull()))
     targets = docs.filter(F.col("label").isNull())
     return nb.predict(targets, ["bucket", "key"], model, priors, labels).select(
@@ -66,7 +68,7 @@ def mediatype_holdout_accuracy(spark: SparkSession, root: str) -> DataFrame:
     """Accuracy on a held-out fifth of the labelled packages (chosen by a hash of
     (bucket, key)) next to that of always predicting the most frequent training label."""
     docs, labels = _labelled(Tables(spark, root))
-    known = docs.filter(F.col("label").isNotNull())
+    known = materialize(docs.filter(F.col("label").isNotNull()))
     train, test = known.filter(~_holdout(known)), known.filter(_holdout(known))
     model, priors = nb.fit(train)
     pred = nb.predict(test, ["bucket", "key"], model, priors, labels).withColumnRenamed("label", "predicted")

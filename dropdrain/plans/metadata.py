@@ -53,25 +53,22 @@ def extract_identifiers(spark: SparkSession, root: str) -> DataFrame:
     the crosswalk, or a 'bad_identifier' row."""
     t = Tables(spark, root)
     d = well_formed(_described(t))
-    ok = d.filter(~F.col("id_bad")).select("bucket", "key", F.explode("ids").alias("i")).select(
+    bad_row = F.array(F.struct(F.lit(None).cast("string").alias("scheme"), F.lit(None).cast("int").alias("pos"),
+                               F.lit(None).cast("string").alias("value")))
+    rows = F.when(F.col("id_bad"), bad_row).otherwise(F.col("ids"))
+    return d.select("bucket", "key", F.explode(rows).alias("i"), "id_bad").select(
         "bucket", "key", F.col("i.scheme").alias("scheme"), F.col("i.pos").alias("pos"),
-        F.col("i.value").alias("value"), F.lit(None).cast("string").alias("error"))
-    bad = d.filter(F.col("id_bad")).select(
-        "bucket", "key", F.lit(None).cast("string").alias("scheme"), F.lit(None).cast("int").alias("pos"),
-        F.lit(None).cast("string").alias("value"), F.lit("bad_identifier").alias("error"))
-    return ok.unionByName(bad)
+        F.col("i.value").alias("value"), F.when(F.col("id_bad"), F.lit("bad_identifier")).alias("error"))
 
 
 def translated_rows(described: DataFrame) -> DataFrame:
     """Flat translation: one row per target field, or one row per rejected package."""
     d = well_formed(described)
-    ok = d.filter(F.col("reject_reason").isNull()).select(
-        "bucket", "key", F.explode("translated").alias("e")).select(
+    none = F.array(F.struct(*[F.lit(None).cast("string").alias(c) for c in ("field", "kind", "value")]))
+    rows = F.when(F.col("reject_reason").isNull(), F.col("translated")).otherwise(none)
+    return d.select("bucket", "key", F.explode(rows).alias("e"), "reject_reason").select(
         "bucket", "key", F.col("e.field").alias("field"), F.col("e.kind").alias("kind"),
-        F.col("e.value").alias("value"), F.lit(None).cast("string").alias("reject_reason"))
-    bad = d.filter(F.col("reject_reason").isNotNull()).select(
-        "bucket", "key", *[F.lit(None).cast("string").alias(c) for c in ("field", "kind", "value")], "reject_reason")
-    return ok.unionByName(bad)
+        F.col("e.value").alias("value"), "reject_reason")
 
 
 def translate_metadata(spark: SparkSession, root: str) -> DataFrame:
@@ -92,13 +89,14 @@ def partition_metadata(spark: SparkSession, root: str) -> DataFrame:
 def load_packages_rows(described: DataFrame) -> DataFrame:
     """Clean metadata rows of readable, well-formed packages, plus one quarantine row per
     package without content ('read_error') or with malformed XML."""
-    good = well_formed(described).select("bucket", "key", F.explode("clean").alias("e")).select(
+    reason = F.when(~F.col("has_content"), F.lit("read_error")).otherwise(F.col("error"))
+    none = F.array(F.struct(*[F.lit(None).cast("string").alias(c) for c in ("field", "kind", "value")]))
+    fields = F.transform("clean", lambda e: F.struct(e["field"].alias("field"), e["kind"].alias("kind"),
+                                                     e["value"].alias("value")))
+    rows = F.when(reason.isNull(), fields).otherwise(none)
+    return described.select("bucket", "key", F.explode(rows).alias("e"), reason.alias("reason")).select(
         "bucket", "key", F.col("e.field").alias("field"), F.col("e.kind").alias("kind"),
-        F.col("e.value").alias("value"), F.lit(None).cast("string").alias("reason"))
-    bad = described.filter(~F.col("has_content") | F.col("error").isNotNull()).select(
-        "bucket", "key", *[F.lit(None).cast("string").alias(c) for c in ("field", "kind", "value")],
-        F.when(~F.col("has_content"), F.lit("read_error")).otherwise(F.col("error")).alias("reason"))
-    return good.unionByName(bad)
+        F.col("e.value").alias("value"), "reason")
 
 
 def source_field_profile(spark: SparkSession, root: str) -> DataFrame:
