@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dropdrain.functions.text import strip_space
+
 RECEIPT_KEY = ["run_id", "bucket", "sid"]
 
 
@@ -59,7 +61,7 @@ def delivery_attempt_history(receipts: DataFrame) -> DataFrame:
 
 def error_class(error) -> F.Column:
     """Error text before its first ':' or '(', trimmed; the whole trimmed text otherwise."""
-    return F.when(error.isNotNull(), F.trim(F.regexp_extract(error, r"(?s)^([^:(]*)", 1)))
+    return F.when(error.isNotNull(), strip_space(F.regexp_extract(error, r"(?s)^([^:(]*)", 1)))
 
 
 def receipt_error_summary(receipts: DataFrame) -> DataFrame:
