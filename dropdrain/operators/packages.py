@@ -200,7 +200,7 @@ def oversize_package_quarantine(latest: DataFrame, max_bytes: int = MAX_PACKAGE_
     """Packages longer than ``max_bytes`` ('too_large', checked first) or declaring a
     document type before their first element ('dtd'), with their byte length."""
     body = latest.filter(F.col("content").isNotNull())
-    n = F.octet_length("content")
+    n = F.octet_length("content").cast("bigint")
     text = F.decode(F.col("content"), "ISO-8859-1")
     # Everything before the first element start: '<' followed by a name character.
     prolog = F.regexp_extract(text, r"(?s)^((?:[^<]|<[?!])*?)<[^?!/]", 1)
