@@ -49,7 +49,8 @@ def completion_latency(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     arrived = ev.arrivals(t.object_events)
     done = rc.first_completion(t.upload_receipts)
-    hours = (F.unix_micros("completed_at") - F.unix_micros("arrived_at")) / F.lit(3_600_000_000.0)
+    # Elapsed seconds first, then hours: the usual way to state the difference.
+    hours = (F.unix_micros("completed_at") - F.unix_micros("arrived_at")) / F.lit(1_000_000.0) / F.lit(3600.0)
     waits = arrived.join(done, ["bucket", "sid"]).select("bucket", hours.alias("hours"))
     med = lower_median(waits, ["bucket"], "hours")
     top = waits.groupBy("bucket").agg(F.max("hours").alias("max_hours"))

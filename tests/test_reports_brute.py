@@ -175,8 +175,8 @@ def test_completion_latency(spark, root):
         w.sort()
         n, med, top = got[b]
         assert n == len(w)
-        assert math.isclose(med, w[(len(w) - 1) // 2], rel_tol=1e-9, abs_tol=1e-9)
-        assert math.isclose(top, w[-1], rel_tol=1e-9, abs_tol=1e-9)
+        assert med == w[(len(w) - 1) // 2]
+        assert top == w[-1]
 
 
 def test_metadata_rows(spark, root):
