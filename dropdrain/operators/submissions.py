@@ -13,12 +13,6 @@ REJECT_ORDER = ("missing_package", "read_error", "malformed_xml", "bad_identifie
                 "missing_target", "bad_target", "missing_data_file")
 
 
-def attach_packages(pairs: DataFrame, packages: DataFrame) -> DataFrame:
-    """Left-join each submission to the described package of its winning package key."""
-    pk = packages.withColumnRenamed("key", "package")
-    return pairs.join(pk, ["bucket", "package"], "left")
-
-
 def validate(joined: DataFrame) -> DataFrame:
     """Add ``reject_reason`` (first that applies, or null) and ``identifier`` (the target
     item, only when the submission is valid) to submissions joined with their package."""
