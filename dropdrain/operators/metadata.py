@@ -105,8 +105,10 @@ def with_identifiers(df: DataFrame, cw: Crosswalk, clean: str = "clean") -> Data
         return F.struct(F.coalesce(F.try_element_at(scheme_map, parts[0]), parts[0]).alias("scheme"),
                         F.coalesce(F.get(parts, 1), F.lit("")).alias("value"))
 
-    df = df.withColumn("_id_raw", raw).withColumn("id_bad", F.col(clean).isNotNull() & F.col("_id_raw").isNull())
-    df = df.withColumn("_id_split", F.transform(F.coalesce("_id_raw", F.array().cast("array<string>")), split_one))
+    df = df.withColumn("_id_raw", raw).withColumns({
+        "id_bad": F.col(clean).isNotNull() & F.col("_id_raw").isNull(),
+        "_id_split": F.transform(F.coalesce("_id_raw", F.array().cast("array<string>")), split_one),
+    })
     renamed = F.col("_id_split")
     ids = F.transform(
         renamed,
@@ -116,10 +118,10 @@ def with_identifiers(df: DataFrame, cw: Crosswalk, clean: str = "clean") -> Data
             e["value"].alias("value"),
         ),
     )
-    return df.withColumn("ids", ids).drop("_id_raw", "_id_split")
+    return df.withColumn("ids", ids)
 
 
-def with_translated(df: DataFrame, cw: Crosswalk, clean: str = "clean") -> DataFrame:
+def with_translated(df: DataFrame, cw: Crosswalk, clean: str = "clean", extra: dict | None = None) -> DataFrame:
     """Add ``translated`` (field, kind, value) and ``unknown_type`` to rows with ``ids``.
 
     First one 'list' entry per identifier scheme, valued by the compact JSON array of its
@@ -147,7 +149,7 @@ def with_translated(df: DataFrame, cw: Crosswalk, clean: str = "clean") -> DataF
         entries, lambda e: F.transform(F.filter(rules, lambda r: r["src"] == e["field"]), lambda r: apply(e, r))))
     unknown = F.exists(entries, lambda e: F.exists(rules, lambda r: (r["src"] == e["field"]) & (r["rule"] == "map"))
                        & ~((e["kind"] == "string") & lookup(e).isNotNull()))
-    df = df.withColumn("_produced", produced).withColumn("unknown_type", F.coalesce(unknown, F.lit(False)))
+    df = df.withColumns({"_produced": produced, "unknown_type": F.coalesce(unknown, F.lit(False))})
     p = F.col("_produced")
     winners = F.filter(p, lambda x: ~F.exists(p, lambda y: (y["field"] == x["field"]) & (
         (y["src_pos"] > x["src_pos"]) | ((y["src_pos"] == x["src_pos"]) & (y["rule_idx"] > x["rule_idx"])))))
@@ -160,7 +162,7 @@ def with_translated(df: DataFrame, cw: Crosswalk, clean: str = "clean") -> DataF
         F.to_json(F.transform(F.filter(ids, lambda x: x["scheme"] == s), lambda x: x["value"])).alias("value")))
     w = F.col("_winners")
     kept = F.filter(scheme_entries, lambda s: ~F.exists(w, lambda x: x["field"] == s["field"]))
-    return df.withColumn("translated", F.concat(kept, w)).drop("_produced", "_winners")
+    return df.withColumns({"translated": F.concat(kept, w), **(extra or {})})
 
 
 def with_translation(cleaned: DataFrame, cw: Crosswalk) -> DataFrame:
@@ -170,13 +172,11 @@ def with_translation(cleaned: DataFrame, cw: Crosswalk) -> DataFrame:
     reject_reason is the parse error for malformed packages, else 'bad_identifier'
     (checked first) or 'unknown_type', else null.
     """
-    df = with_translated(with_identifiers(cleaned, cw), cw)
-    return df.withColumn(
-        "reject_reason",
-        F.when(F.col("error").isNotNull(), F.col("error"))
-        .when(F.col("id_bad"), F.lit("bad_identifier"))
-        .when(F.col("unknown_type"), F.lit("unknown_type")),
-    )
+    reason = (F.when(F.col("error").isNotNull(), F.col("error"))
+              .when(F.col("id_bad"), F.lit("bad_identifier"))
+              .when(F.col("unknown_type"), F.lit("unknown_type")))
+    df = with_translated(with_identifiers(cleaned, cw), cw, extra={"reject_reason": reason})
+    return df.drop("_id_raw", "_id_split", "_produced", "_winners")
 
 
 def field_entry(entries: Column, name: str) -> Column:

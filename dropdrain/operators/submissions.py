@@ -23,14 +23,15 @@ def validate(joined: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("package").isNull(), F.lit("missing_package"))
         .when(~F.coalesce(F.col("has_content"), F.lit(False)), F.lit("read_error"))
-        .when(F.col("package_reject").isNotNull(), F.col("package_reject"))
+        .when(F.col("reject_reason").isNotNull(), F.col("reject_reason"))
         .when(missing_target, F.lit("missing_target"))
         .when(bad_target, F.lit("bad_target"))
         .when(F.col("data_file").isNull(), F.lit("missing_data_file"))
     )
+    # Both expressions read the input's package-level reject_reason, which is kept as
+    # package_reject while reject_reason becomes the submission's.
     return (
-        joined.withColumnRenamed("reject_reason", "package_reject")
-        .withColumn("reject_reason", reason)
+        joined.withColumns({"package_reject": F.col("reject_reason"), "reject_reason": reason})
         .withColumn("identifier", F.when(F.col("reject_reason").isNull(), value))
     )
 
