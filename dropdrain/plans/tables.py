@@ -140,3 +140,22 @@ def write_catalog_items(spark: SparkSession, root: str, out: str, run: str = DEF
 def write_ready_plan(spark: SparkSession, root: str, out: str) -> str:
     """Write the dry-run plan of ready submissions as a table; nothing is sent or deleted."""
     return write_snapshot(ready_submissions(spark, root), f"{out}/ready")
+
+
+# Expected-result SQL (DuckDB, tables registered as views under their names) stating what
+# each job returns; tests compare the jobs with it.
+
+TRANSFER_OBJECTS_SQL = """
+WITH listed AS (SELECT DISTINCT bucket, key FROM drop_objects WHERE bucket IN (SELECT bucket FROM queues))
+SELECT bucket AS src_bucket, key AS src_key, bucket AS dst_bucket, substr(key, 6) AS dst_key,
+       NOT EXISTS (SELECT 1 FROM listed d WHERE d.bucket = l.bucket AND d.key = substr(l.key, 6)) AS ok
+FROM listed l WHERE starts_with(key, 'held/') AND strpos(substr(key, 6), '/') = 0
+"""
+
+LOAD_OBJECT_LISTING_SQL = """
+WITH d AS (SELECT DISTINCT bucket, key, size, modified, etag, storage_class FROM drop_objects),
+c AS (SELECT *, count(*) OVER (PARTITION BY bucket, key) AS versions FROM d)
+SELECT bucket, key, size, modified, etag, storage_class FROM c
+WHERE bucket IS NOT NULL AND bucket <> '' AND key IS NOT NULL AND key <> '' AND size IS NOT NULL
+  AND modified IS NOT NULL AND size >= 0 AND versions = 1
+"""
