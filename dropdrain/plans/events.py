@@ -160,3 +160,35 @@ SELECT bucket, sid, identifier, file_name, min(run_id) AS first_completed FROM r
 WHERE NOT EXISTS (SELECT 1 FROM catalog_files f WHERE f.identifier = r.identifier AND f.name = r.file_name)
 GROUP BY bucket, sid, identifier, file_name
 """
+
+COMPLETION_LATENCY_SQL = f"""
+WITH arr AS (
+  SELECT bucket, regexp_replace(key, '(?s)\\.[^.]+$', '') AS sid, min(event_time) AS arrived
+  FROM object_events WHERE starts_with(event_name, 'ObjectCreated') AND strpos(key, '/') = 0
+  GROUP BY 1, 2),
+comp AS (SELECT bucket, sid, arg_min(first_response, run_id) AS completed_at FROM {_RUN_DONE} WHERE done
+         GROUP BY bucket, sid),
+w AS (SELECT a.bucket, (epoch_us(c.completed_at) - epoch_us(a.arrived)) / 1e6 / 3600.0 AS hours
+      FROM arr a JOIN comp c ON a.bucket = c.bucket AND a.sid = c.sid)
+SELECT bucket, count(*) AS completed, quantile_disc(hours, 0.5) AS median_hours, max(hours) AS max_hours
+FROM w GROUP BY bucket
+"""
+
+PAUSE_INTERVALS_SQL = f"""
+WITH marks AS (
+  SELECT q.bucket AS queue, e.key, e.event_time, e.sequencer,
+         starts_with(e.event_name, 'ObjectCreated') AS after
+  FROM {_EVENTS_ONCE} e JOIN queues q ON e.bucket = q.control_bucket AND starts_with(e.key, q.pause_key)),
+d AS (SELECT *, after::INT - coalesce(lag(after) OVER (PARTITION BY queue, key ORDER BY sequencer), false)::INT
+             AS delta FROM marks),
+c AS (SELECT *, sum(delta) OVER (PARTITION BY queue ORDER BY event_time, sequencer, key
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS markers FROM d),
+edges AS (SELECT *, markers - delta AS before FROM c
+          WHERE (markers - delta = 0 AND markers > 0) OR (markers - delta > 0 AND markers = 0)),
+n AS (SELECT *, sum((before = 0)::INT) OVER (PARTITION BY queue ORDER BY event_time, sequencer, key
+                                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS interval_no
+      FROM edges)
+SELECT queue AS bucket, min(event_time) FILTER (WHERE before = 0) AS paused_from,
+       min(event_time) FILTER (WHERE before > 0) AS paused_until
+FROM n GROUP BY queue, interval_no
+"""
