@@ -288,3 +288,21 @@ def review_sample(pairs: DataFrame, k: int = 20, seed: int = 0) -> DataFrame:
         .filter(F.col("rank") <= k)
         .select("bucket", "sid", "package", "data_file")
     )
+
+
+def pause_marker_audit(objects: DataFrame, queues: DataFrame) -> DataFrame:
+    """Every control-bucket object that acts as a queue's pause or resume marker: any key
+    starting with the configured key counts, so ``exact`` flags the markers named as
+    configured and leaves stray ones (a '.bak' copy, a longer name) visible."""
+    config = local_config(queues)
+    controls = column_values(config, "control_bucket")
+    objs = distinct_objects(objects.filter(F.col("bucket").isin(controls)).select(*OBJECT_COLUMNS))
+    markers = config.select("bucket", "control_bucket", F.explode(F.array(
+        F.struct(F.lit("pause").alias("marker"), F.col("pause_key").alias("marker_key")),
+        F.struct(F.lit("resume").alias("marker"), F.col("resume_key").alias("marker_key")))).alias("m")).select(
+        F.col("bucket").alias("queue"), "control_bucket", "m.marker", "m.marker_key")
+    # One pair of rows per configured queue: bounded by the configuration check.
+    m = F.broadcast(markers)
+    hit = objs.join(m, (objs.bucket == m.control_bucket) & objs.key.startswith(m.marker_key))
+    return hit.select(F.col("queue").alias("bucket"), "marker", F.col("key").alias("marker_key"),
+                      (hit.key == m.marker_key).alias("exact"), "size", "modified")

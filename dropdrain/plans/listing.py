@@ -125,6 +125,13 @@ def review_sample(spark: SparkSession, root: str, k: int = 20, seed: int = 0) ->
     return ob.review_sample(ob.pair_submissions(root_classified(t)), k, seed)
 
 
+
+def pause_marker_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Pause and resume markers of every queue, with whether each is named exactly as
+    configured; any key starting with a pause key pauses its queue."""
+    t = Tables(spark, root)
+    return ob.pause_marker_audit(t.drop_objects, t.queues)
+
 # Expected-result SQL (DuckDB, tables registered as views under their names) stating what
 # each listing job returns; tests compare the jobs with it.
 
