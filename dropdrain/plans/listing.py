@@ -236,3 +236,12 @@ SELECT etag, size, count(*) AS copies, count(DISTINCT bucket) AS buckets,
 FROM ({CLASSIFIED_OBJECTS_SQL}) WHERE role = 'data_file' AND size > 0
 GROUP BY etag, size HAVING count(*) >= 2
 """
+
+PAUSE_MARKER_AUDIT_SQL = """
+WITH m AS (
+  SELECT bucket AS queue, control_bucket, 'pause' AS marker, pause_key AS configured FROM queues
+  UNION ALL SELECT bucket, control_bucket, 'resume', resume_key FROM queues),
+o AS (SELECT DISTINCT bucket, key, size, modified FROM drop_objects)
+SELECT m.queue AS bucket, m.marker, o.key AS marker_key, o.key = m.configured AS exact, o.size, o.modified
+FROM o JOIN m ON o.bucket = m.control_bucket AND starts_with(o.key, m.configured)
+"""
