@@ -107,25 +107,34 @@ def shred(content: bytes):
     return out
 
 
+def entries_array(parsed: list) -> pa.Array:
+    """Arrow ``list<entry>`` from per-package entry lists (None for no entries), built
+    column by column: flat child arrays plus list offsets, no per-entry objects."""
+    offsets, mask = [0], []
+    cols: list[list] = [[] for _ in ENTRY_TYPE.names]
+    for rows in parsed:
+        mask.append(rows is None)
+        for r in rows or ():
+            for col, v in zip(cols, r):
+                col.append(v)
+        offsets.append(len(cols[0]))
+    children = [pa.array(col, type=ENTRY_TYPE.field(i).type) for i, col in enumerate(cols)]
+    struct = pa.StructArray.from_arrays(children, fields=list(ENTRY_TYPE))
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), struct, mask=pa.array(mask, pa.bool_()))
+
+
 def shred_batches(batches):
     """``mapInArrow`` body: batches holding a ``content`` column become batches with every
     other column passed through plus ``has_content``, ``entries`` and ``error``
     ('malformed_xml' or null). Rows without content keep null entries."""
     for batch in batches:
         contents = batch.column("content").to_pylist()
-        entries, errors = [], []
-        for content in contents:
-            rows = None if content is None else shred(content)
-            if rows is None:
-                entries.append(None)
-                errors.append(None if content is None else MALFORMED)
-            else:
-                entries.append([dict(zip(ENTRY_TYPE.names, r)) for r in rows])
-                errors.append(None)
+        parsed = [None if content is None else shred(content) for content in contents]
+        errors = [MALFORMED if (c is not None and p is None) else None for c, p in zip(contents, parsed)]
         keep = [n for n in batch.schema.names if n != "content"]
         arrays = [batch.column(n) for n in keep] + [
             pa.array([c is not None for c in contents], type=pa.bool_()),
-            pa.array(entries, type=pa.list_(ENTRY_TYPE)),
+            entries_array(parsed),
             pa.array(errors, type=pa.string()),
         ]
         yield pa.RecordBatch.from_arrays(arrays, names=keep + ["has_content", "entries", "error"])
