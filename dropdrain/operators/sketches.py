@@ -12,25 +12,35 @@ def lower_median(df: DataFrame, keys: list[str], value: str, accuracy: int = 100
 
     A mergeable quantile sketch brackets the answer between two values whose ranks lie
     a few n/accuracy around the target; only the values inside the bracket are ranked,
-    after counting those below it. A group whose bracket misses the target (the sketch
-    bound failing) is ranked whole, so the answer is exact in every case.
+    after counting those below it. Should the narrow bracket miss the target, a ten
+    times wider one is used, and only if that misses too is the group ranked whole, so
+    the answer is exact in every case.
     """
-    d = 3.0 / accuracy
+    d, wide = 3.0 / accuracy, 30.0 / accuracy
+    probs = [max(0.5 - d, 0.0), min(0.5 + d, 1.0), max(0.5 - wide, 0.0), min(0.5 + wide, 1.0)]
     stats = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(value, [max(0.5 - d, 0.0), min(0.5 + d, 1.0)], accuracy).alias("b"),
+        F.count(F.lit(1)).alias("n"), F.percentile_approx(value, probs, accuracy).alias("b"),
     ).select(*keys, "n", F.floor((F.col("n") - 1) / 2).alias("k"),
-             F.col("b")[0].alias("lo"), F.col("b")[1].alias("hi"))
+             *[F.col("b")[i].alias(c) for i, c in enumerate(["lo1", "hi1", "lo2", "hi2"])])
     tagged = df.join(stats, keys)
+    v = F.col(value)
+
+    def inside(lo, hi):
+        return (v >= F.col(lo)) & (v <= F.col(hi))
     counts = tagged.groupBy(*keys).agg(
-        F.count_if(F.col(value) < F.col("lo")).alias("below"),
-        F.count_if((F.col(value) >= F.col("lo")) & (F.col(value) <= F.col("hi"))).alias("inside"))
-    bounds = stats.join(counts, keys).withColumn(
-        "ok", (F.col("below") <= F.col("k")) & (F.col("k") < F.col("below") + F.col("inside")))
-    cand = tagged.join(bounds.select(*keys, "below", "ok"), keys).filter(
-        ~F.col("ok") | ((F.col(value) >= F.col("lo")) & (F.col(value) <= F.col("hi"))))
-    offset = F.when(F.col("ok"), F.col("below")).otherwise(F.lit(0))
+        F.count_if(v < F.col("lo1")).alias("below1"), F.count_if(inside("lo1", "hi1")).alias("in1"),
+        F.count_if(v < F.col("lo2")).alias("below2"), F.count_if(inside("lo2", "hi2")).alias("in2"))
+
+    def hits(below, within):
+        return (F.col(below) <= F.col("k")) & (F.col("k") < F.col(below) + F.col(within))
+    bounds = stats.join(counts, keys).select(
+        *keys, "k",
+        F.when(hits("below1", "in1"), F.col("lo1")).when(hits("below2", "in2"), F.col("lo2")).alias("lo"),
+        F.when(hits("below1", "in1"), F.col("hi1")).when(hits("below2", "in2"), F.col("hi2")).alias("hi"),
+        F.when(hits("below1", "in1"), F.col("below1")).when(hits("below2", "in2"), F.col("below2"))
+        .otherwise(F.lit(0)).alias("below"))
+    cand = df.join(bounds, keys).filter(F.col("lo").isNull() | ((v >= F.col("lo")) & (v <= F.col("hi"))))
     w = Window.partitionBy(*keys).orderBy(value)
-    ranked = cand.withColumn("rank", F.row_number().over(w) - 1 + offset)
-    picked = ranked.filter(F.col("rank") == F.col("k")).select(*keys, F.col(value).alias("median"))
+    ranked = cand.withColumn("rank", F.row_number().over(w) - 1 + F.col("below"))
+    picked = ranked.filter(F.col("rank") == F.col("k")).select(*keys, v.alias("median"))
     return stats.select(*keys, "n").join(picked, keys)
