@@ -39,7 +39,7 @@ def listed_objects(objects: DataFrame, queues: DataFrame) -> DataFrame:
 
 
 def select_queues(queues: DataFrame, repos=DEFAULT_REPOS, deployments=DEFAULT_DEPLOYMENTS) -> DataFrame:
-    """Queues of the requested repositories and deployments, matched after case folding."""
+    """Queues of the requested repositories and deployments, matched lower-cased on both sides."""
     repos = [r.lower() for r in repos]
     deployments = [d.lower() for d in deployments]
     return queues.filter(F.lower("repo").isin(repos) & F.lower("deployment").isin(deployments))
