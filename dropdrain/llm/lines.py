@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dropdrain.session import materialize
+from dropdrain.session import materialize, work_path
 
 # An odd base has an inverse modulo 2^64, so a variant's hash follows from running sums.
 _BASE = 0x9E3779B97F4A7C15
@@ -39,31 +39,27 @@ def variants(line: str) -> tuple[int, np.ndarray]:
 
 
 def _neighbourhood(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keys of each line (id, at, line): (hash, length, place) with place -1 for the whole line
-    as others' variants may equal it, -2 for such variants, else where the character was left out."""
+    """Keys (hash, place, a) of each line (a, line, first, last): of the whole line, at place -1, and of
+    its variants, at the place of the character left out. A line that shares its first half
+    with another is varied in the rest only, and likewise for its last half."""
     for batch in batches:
         for start in range(0, batch.num_rows, 256):
-            part = batch.slice(start, 256)
-            hashes, lengths, places, rows = [], [], [], []
-            for row, line in enumerate(part.column("line").to_pylist()):
+            part = batch.slice(start, 256).to_pydict()
+            hashes, places, ids = [], [], []
+            for a, line, first, last in zip(part["a"], part["line"], part["first"], part["last"], strict=True):
                 whole, left_out = variants(line)
                 n = len(left_out)
-                # A repeated letter gives one variant at several places; whole-line matches need it once.
-                once = np.unique(left_out)
-                hashes += [left_out, once, np.array([whole])]
-                lengths += [np.full(n, n - 1), np.full(len(once), n - 1), np.array([n])]
-                places += [np.arange(n), np.full(len(once), -2), np.array([-1])]
-                rows.append(np.full(n + len(once) + 1, row))
-            keys = pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(c).astype(kind)) for c, kind in ((hashes, "i8"), (lengths, "i4"), (places, "i4"))]
-                + [part.column(c).take(pa.array(np.concatenate(rows))) for c in ("id", "at")],
-                ["hash", "length", "place", "id", "at"])
-            yield keys
+                at = np.arange(0 if last else (n - 1) // 2, n if first else n // 2 + 1)
+                hashes += [left_out[at], np.array([whole])]
+                places += [at, np.array([-1])]
+                ids.append(np.full(len(at) + 1, a))
+            columns = (np.concatenate(hashes), np.concatenate(places).astype("i4"), np.concatenate(ids))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["hash", "place", "a"])
 
 
 def _halves(line: Column) -> Column:
-    """Keys that any two lines one edit apart share: the first and the last half, cut for the
-    length of the shorter line, which is this line's or one less."""
+    """Keys that any two lines one edit apart share: the first or the last half, cut for the length
+    of the shorter line, which is this line's or one less."""
     length = F.length(line)
 
     def keys(shorter: Column) -> list[Column]:
@@ -75,46 +71,51 @@ def _halves(line: Column) -> Column:
 
 
 def _split(docs: DataFrame) -> DataFrame:
-    """(doc, line_no, line) of every line that isn't blank; a document is named by its id and text."""
-    doc = F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
-    lines = docs.select(doc.alias("doc"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.filter(F.col("line").rlike(r"\S"))
+    """(doc_id, text_hash, line_no, line, a, b) of every line that isn't blank; a and b together name
+    the line's text, doc_id and text_hash the document."""
+    lines = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    return lines.filter(F.col("line").rlike(r"\S")).withColumns({"a": F.xxhash64("line"), "b": F.xxhash64(F.lit(1), "line")})
 
 
-def _id(line: Column) -> Column:
-    return F.struct(F.xxhash64(line).alias("a"), F.xxhash64(F.lit(1), line).alias("b"))
+def _if_small(rows: DataFrame, most: int = 4_000_000) -> DataFrame:
+    """Broadcast for up to ``most`` rows of a few numbers each; otherwise the planner's join."""
+    return F.broadcast(rows) if rows.count() <= most else rows
+
+
+def _at() -> Column:
+    """Where a line stands, ordered as the corpus is."""
+    return F.struct("doc_id", "text_hash", "line_no")
 
 
 def _one_edit_later(lines: DataFrame, distinct: DataFrame) -> DataFrame:
-    """Ids of the different lines that have an earlier line within one edit."""
-    halves = materialize(distinct.select("id", "at", F.explode(F.array_distinct("halves")).alias("half")))
-    shared = halves.groupBy("half").agg(F.count("*").alias("lines")).filter("lines > 1").select("half")
-    close = halves.join(shared, "half", "left_semi").select("id", "at").distinct()
-    texts = materialize(
-        lines.select(F.struct("doc", "line_no").alias("at"), "line").join(close, "at").select("id", "at", "line").dropDuplicates(["id"]))
-    keys = materialize(texts.mapInArrow(_neighbourhood, f"hash long, length int, place int, {_types(texts, 'id')}, {_types(texts, 'at')}"))
-
-    key, earlier = ["hash", "length", "place"], F.min(F.struct("at", "id")).alias("earlier")
-    replaced = keys.filter("place >= 0")
-    first = replaced.groupBy(*key).agg(earlier, F.count("*").alias("lines")).filter("lines > 1").drop("lines")
-    pairs = replaced.join(first, key).filter("earlier.at < at").select("id", F.col("earlier.id").alias("other"))
-    whole, shorter = keys.filter("place = -1").drop("place"), keys.filter("place = -2").drop("place")
-    longer = shorter.join(whole.select("hash", "length", F.col("id").alias("short"), F.col("at").alias("short_at")), ["hash", "length"])
-    inserted = longer.filter("short_at < at").select("id", F.col("short").alias("other")).unionByName(
-        longer.filter("at < short_at").groupBy("short").agg(F.min(F.struct("at", "id")).alias("earlier"))
-        .select(F.col("short").alias("id"), F.col("earlier.id").alias("other")))
-    candidates = pairs.unionByName(inserted).distinct()
-    text = texts.select("id", "line")
+    """(a, b) of the different lines that have an earlier line within one edit."""
+    halves = distinct.select("a", F.posexplode("halves").alias("n", "half"))
+    shared = halves.groupBy("half").agg(F.min("a").alias("least"), F.max("a").alias("most")).filter("least <> most").select("half")
+    close = materialize(halves.join(shared, "half", "left_semi").groupBy("a").agg(
+        F.bool_or(F.col("n") % 2 == 0).alias("first"), F.bool_or(F.col("n") % 2 == 1).alias("last")))
+    texts = materialize(lines.join(_if_small(close), "a").groupBy("a", "b", "first", "last").agg(
+        F.min(_at()).alias("at"), F.first("line").alias("line")))
+
+    keys = texts.select("a", "line", "first", "last").mapInArrow(_neighbourhood, "hash long, place int, a long")
+    met = keys.groupBy("hash").agg(F.min("a").alias("least"), F.max("a").alias("most")).filter("least <> most").select("hash")
+    meeting = materialize(keys.join(met, "hash", "left_semi").join(texts.select("a", "b", "at"), "a"))
+    me = F.struct("at", "a", "b")
+    # Characters left out at the same place: one was replaced. The earliest line of a key is near all others.
+    earliest = meeting.groupBy("hash", "place").agg(F.min(me).alias("other"))
+    replaced = meeting.join(earliest, ["hash", "place"]).filter("other.at < at").select("a", "b", "other")
+    # A variant that is another whole line: one character was inserted, into this line or the other.
+    whole = meeting.filter("place = -1").select("hash", me.alias("short"))
+    longer = meeting.filter("place >= 0").join(whole, "hash")
+    inserted = longer.filter("short.at < at").select("a", "b", F.col("short").alias("other")).unionByName(
+        longer.filter("at < short.at").groupBy("short").agg(F.min(me).alias("other")).select("short.a", "short.b", "other"))
+    text = texts.select("a", "b", "line")
+    candidates = replaced.unionByName(inserted).select("a", "b", F.col("other.a").alias("other_a"), F.col("other.b").alias("other_b")).distinct()
     return (
-        candidates.join(text, "id").join(text.toDF("other", "other_line"), "other")
-        .filter(F.levenshtein("line", "other_line", 1) >= 0).select("id").distinct()
+        candidates.join(text, ["a", "b"]).join(text.toDF("other_a", "other_b", "other_line"), ["other_a", "other_b"])
+        .filter(F.levenshtein("line", "other_line", 1) >= 0).select("a", "b").distinct()
     )
 
 
-def _types(df: DataFrame, column: str) -> str:
-    return f"{column} {df.schema[column].dataType.simpleString()}"
-
-
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text and any other columns) without the lines that repeat an earlier line,
     and with n_removed (BIGINT), the number of lines taken out.
@@ -125,15 +126,15 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     compared. A null text stays null. Rows equal in doc_id and text count as one document.
     """
     lines = _split(docs)
-    distinct = materialize(lines.groupBy(_id(F.col("line")).alias("id")).agg(
-        F.min(F.struct("doc", "line_no")).alias("at"), F.count("*").alias("held"), F.first(_halves(F.col("line"))).alias("halves")))
+    stored = work_path(docs.sparkSession, "lines")
+    lines.groupBy("a", "b").agg(F.min(_at()).alias("at"), F.count("*").alias("held"), F.first(_halves(F.col("line"))).alias("halves")).write.parquet(stored)
+    distinct = docs.sparkSession.read.parquet(stored)
     near = _one_edit_later(lines, distinct).withColumn("near", F.lit(True))
-    repeats = distinct.select("id", "at", "held").join(near, "id", "left").filter("held > 1 or near").select("id", "at", "near")
+    repeats = distinct.select("a", "b", "at", "held").join(near, ["a", "b"], "left").filter("held > 1 or near").select("a", "b", "at", "near")
     removed = (
-        lines.select("doc", "line_no", _id(F.col("line")).alias("id")).join(repeats, "id")
-        .filter(F.col("near").isNotNull() | (F.struct("doc", "line_no") != F.col("at")))
-        .groupBy("doc").agg(F.collect_set("line_no").alias("gone"))
-        .select(F.col("doc.doc_id").alias("of_id"), F.col("doc.text_hash").alias("of_text"), "gone")
+        lines.select("doc_id", "text_hash", "line_no", "a", "b").join(repeats, ["a", "b"])
+        .filter(F.col("near").isNotNull() | (_at() != F.col("at")))
+        .groupBy(F.col("doc_id").alias("of_id"), F.col("text_hash").alias("of_text")).agg(F.collect_set("line_no").alias("gone"))
     )
     docs = docs.drop("n_removed")
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, n: ~F.array_contains("gone", n)), "\n")
