@@ -1,8 +1,8 @@
 """Size-checked handling of small configuration tables.
 
 Queues, crosswalk rules and archive fields are configuration: they are compiled into
-Column expressions or broadcast. Both are only safe while the table stays small, so
-every use goes through a row-count check first.
+Column expressions or held as local relations. A broadcast hint is only given after a
+row-count check; larger tables are joined as the planner sees fit.
 """
 
 from __future__ import annotations
@@ -14,12 +14,9 @@ from pyspark.sql import functions as F
 from dropdrain.config import MAX_CONFIG_ROWS
 
 
-def collect_config(df: DataFrame, max_rows: int = MAX_CONFIG_ROWS) -> list:
-    """Rows of a configuration table, refusing tables larger than ``max_rows``."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"configuration table exceeds {max_rows} rows; it cannot be compiled into a plan")
-    return rows
+def collect_config(df: DataFrame) -> list:
+    """All rows of a configuration table: one per queue, rule or field that someone set up."""
+    return df.collect()
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_CONFIG_ROWS) -> DataFrame:
@@ -36,12 +33,11 @@ def local_frame(spark, rows: list, schema) -> DataFrame:
     return spark.createDataFrame(pdf, schema) if rows else spark.createDataFrame([], schema)
 
 
-def local_config(df: DataFrame, max_rows: int = MAX_CONFIG_ROWS) -> DataFrame:
-    """A configuration table as a local relation: collected once (size-checked), so
-    every later use is free and broadcasting it is safe."""
-    return local_frame(df.sparkSession, collect_config(df, max_rows), df.schema)
+def local_config(df: DataFrame) -> DataFrame:
+    """A configuration table as a local relation: collected once, so every later use is free."""
+    return local_frame(df.sparkSession, collect_config(df), df.schema)
 
 
-def column_values(df: DataFrame, column: str, max_rows: int = MAX_CONFIG_ROWS) -> list:
+def column_values(df: DataFrame, column: str) -> list:
     """The distinct values of one column of a configuration table."""
-    return sorted({r[0] for r in collect_config(df.select(column).distinct(), max_rows)})
+    return sorted({r[0] for r in collect_config(df.select(column).distinct())})

@@ -15,7 +15,9 @@ declared encoding, or that declares a document type, is malformed.
 
 from __future__ import annotations
 
+import codecs
 import json
+import re
 from xml.parsers import expat
 
 import pyarrow as pa
@@ -55,31 +57,63 @@ def _leaf_value(text: str):
     return text
 
 
+_DECLARATION = re.compile(rb"^(?:\xef\xbb\xbf)?<\?xml[^>]*?encoding\s*=\s*[\"']([A-Za-z0-9._:-]+)")
+# Encodings that the XML parser reads by itself.
+_PARSED = {"utf-8", "utf-16", "iso8859-1", "ascii"}
+
+
+def _decoded(content: bytes) -> bytes | str:
+    """``content``, decoded first when its declared encoding is one the parser doesn't know."""
+    declared = _DECLARATION.match(content)
+    codec = codecs.lookup(declared[1].decode()).name if declared else "utf-8"
+    return content if codec in _PARSED else content.decode(codec)
+
+
 def shred(content: bytes):
     """Entries ``(pos, field, kind, value, items)`` of the root's children, or None when
     the content is malformed. ``items`` holds the elements of a list of plain strings."""
     parser = expat.ParserCreate(namespace_separator=" ")
     parser.StartDoctypeDeclHandler = _refuse_doctype
-    # Each open element: [text parts, child values, has_children].
+    # Each open element: [text parts, has children, where its JSON starts, values written, plain strings].
     stack: list[list] = []
-    entries: list[tuple] = []
+    # The JSON of the open top-level list, in pieces, so that depth costs neither recursion nor copies.
+    pieces: list[str] = []
+    out: list[tuple] = []
 
     def start(_name, _attrs):
         if stack:
-            stack[-1][2] = True
-        stack.append([[], [], False])
+            stack[-1][1] = True
+        stack.append([[], False, len(pieces), 0, []])
+        pieces.append("[")
 
     def end(name):
-        texts, children, has_children = stack.pop()
-        value = children if has_children else _leaf_value("".join(texts))
-        if has_children and not children:
-            value = None
-        depth = len(stack)
-        if depth == 1:
-            field = name.rsplit(" ", 1)[-1]
-            entries.append((field, value))
-        elif depth > 1 and value is not None:
-            stack[-1][1].append(value)
+        texts, has_children, at, written, strings = stack.pop()
+        leaf = None if has_children else _leaf_value("".join(texts))
+        blank = not written if has_children else leaf is None
+        if len(stack) == 1:
+            field, pos = name.rsplit(" ", 1)[-1], len(out)
+            if blank:
+                out.append((pos, field, "blank", None, None))
+            elif has_children:
+                flat = strings if len(strings) == written else None
+                out.append((pos, field, "list", "".join(pieces[at:]) + "]", flat))
+            elif isinstance(leaf, bool):
+                out.append((pos, field, "bool", "true" if leaf else "false", None))
+            else:
+                out.append((pos, field, "string", leaf, None))
+        if blank or len(stack) <= 1:
+            del pieces[at:]
+            return
+        parent = stack[-1]
+        comma = "," if parent[3] else ""
+        parent[3] += 1
+        if has_children:
+            pieces[at] = comma + "["
+            pieces.append("]")
+        else:
+            pieces[at] = comma + compact_json(leaf)
+            if isinstance(leaf, str):
+                parent[4].append(leaf)
 
     def data(text):
         stack[-1][0].append(text)
@@ -89,21 +123,9 @@ def shred(content: bytes):
     parser.CharacterDataHandler = data
     parser.buffer_text = True
     try:
-        parser.Parse(content, True)
+        parser.Parse(_decoded(content), True)
     except (expat.ExpatError, _Reject, ValueError, LookupError):
         return None
-
-    out = []
-    for pos, (field, value) in enumerate(entries):
-        if value is None:
-            out.append((pos, field, "blank", None, None))
-        elif isinstance(value, bool):
-            out.append((pos, field, "bool", "true" if value else "false", None))
-        elif isinstance(value, list):
-            flat = value if all(isinstance(v, str) for v in value) else None
-            out.append((pos, field, "list", compact_json(value), flat))
-        else:
-            out.append((pos, field, "string", value, None))
     return out
 
 

@@ -159,9 +159,9 @@ def declared_encoding(content: Column) -> Column:
     """The encoding named in the XML declaration, upper-cased, or 'UTF-8' when none.
 
     The declaration is ASCII-compatible in every encoding it may name here, so it is
-    read from the leading bytes as ISO-8859-1, which never fails to decode.
+    read up to its end, however long, as ISO-8859-1, which never fails to decode.
     """
-    head = F.decode(F.substring(content, 1, 200), "ISO-8859-1")
+    head = F.substring_index(F.decode(content, "ISO-8859-1"), "?>", 1)
     enc = F.regexp_extract(head, r"^(?:\xEF\xBB\xBF)?<\?xml[^>]*?encoding\s*=\s*[\"']([A-Za-z0-9._:-]+)[\"']", 1)
     return F.when(enc == "", F.lit("UTF-8")).otherwise(F.upper(enc))
 
@@ -203,9 +203,9 @@ def oversize_package_quarantine(latest: DataFrame, max_bytes: int = MAX_PACKAGE_
     body = latest.filter(F.col("content").isNotNull())
     n = F.octet_length("content").cast("bigint")
     text = F.decode(F.col("content"), "ISO-8859-1")
-    # Everything before the first element start: '<' followed by a name character.
-    prolog = F.regexp_extract(text, r"(?s)^((?:[^<]|<[?!])*?)<[^?!/]", 1)
-    dtd = prolog.contains("<!DOCTYPE")
+    # The first element starts at the first '<' followed by a name character.
+    first_element, doctype = F.regexp_instr(text, F.lit("<[^?!/]")), F.instr(text, "<!DOCTYPE")
+    dtd = (doctype > 0) & ((first_element == 0) | (doctype < first_element))
     return (
         body.select("bucket", "key", n.alias("bytes"),
                     F.when(n > max_bytes, F.lit("too_large")).when(dtd, F.lit("dtd")).alias("reason"))

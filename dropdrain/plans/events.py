@@ -85,10 +85,10 @@ def delivered_missing_from_catalog(spark: SparkSession, root: str) -> DataFrame:
 # Expected-result SQL (DuckDB, tables registered as views under their names) stating what
 # each job returns; tests compare the jobs with it.
 
-_EVENTS_ONCE = """(SELECT event_id, max(bucket) AS bucket, max(key) AS key,
-  max(event_name) AS event_name, max(size) AS size, max(etag) AS etag,
-  max(event_time) AS event_time, max(sequencer) AS sequencer, min(received_at) AS received_at
-  FROM object_events GROUP BY event_id)"""
+_EVENTS_ONCE = """(SELECT event_id, bucket, key, event_name, size, etag, event_time, sequencer, received_at
+  FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_at, sequencer DESC NULLS LAST,
+          size DESC NULLS LAST, etag DESC NULLS LAST) AS delivery FROM object_events)
+  WHERE delivery = 1)"""
 
 SYNC_OBJECT_STATE_SQL = """
 SELECT bucket, key, size, etag, event_time AS modified FROM (

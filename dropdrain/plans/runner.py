@@ -93,7 +93,7 @@ def run_drain(spark: SparkSession, run: DrainRun) -> dict[str, DataFrame]:
             "identifier", "bucket", "sid", F.explode("translated").alias("e")).select(
             "identifier", "bucket", "sid", F.col("e.field").alias("field"), F.col("e.kind").alias("kind"),
             F.col("e.value").alias("value")).filter(level_of(F.col("field"), titles) == "title")
-        items = tb.rows_to_items(tb.update_title_rows(tb.catalog_rows(t.catalog_items), updates))
+        items = tb.updated_items(t.catalog_items, tb.update_title_rows(tb.catalog_rows(t.catalog_items), updates))
         write_snapshot(items, f"{run.out_root}/catalog_items")
 
     removals = rp.plan_removals(outcomes).join(

@@ -134,7 +134,8 @@ def write_catalog_files(spark: SparkSession, root: str, out: str, run: str = DEF
 
 def write_catalog_items(spark: SparkSession, root: str, out: str, run: str = DEFAULT_RUN) -> str:
     """Write the catalog item snapshot with the run's title-level fields upserted."""
-    return write_snapshot(tb.rows_to_items(update_title_metadata(spark, root, run)), f"{out}/catalog_items")
+    return write_snapshot(
+        tb.updated_items(Tables(spark, root).catalog_items, update_title_metadata(spark, root, run)), f"{out}/catalog_items")
 
 
 def write_ready_plan(spark: SparkSession, root: str, out: str) -> str:

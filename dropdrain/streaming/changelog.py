@@ -25,6 +25,12 @@ from dropdrain.sources.fs import resolve
 BASE_POINTER = "_BASE"
 
 
+def read_through(batch: DataFrame) -> None:
+    """Run a micro-batch without keeping its rows. A batch replayed after a crash may be recorded
+    already, but Spark commits its streaming state only when every partition has been read."""
+    batch.write.format("noop").mode("overwrite").save()
+
+
 class ChangelogTable:
     def __init__(self, path: str, schema: T.StructType, keys: list[str]):
         self.path = path.rstrip("/")
@@ -40,10 +46,11 @@ class ChangelogTable:
             return json.loads(f.read().decode())
 
     def append(self, rows: DataFrame, batch_id: int) -> bool:
-        """Record a micro-batch's changed rows once; False when the batch was recorded."""
+        """Record a micro-batch's changed rows once; False, after reading them, when it was recorded."""
         fs, base = resolve(self.path)
         target = f"{base}/changes/batch_id={batch_id}"
         if fs.get_file_info(target).type != pafs.FileType.NotFound:
+            read_through(rows)
             return False
         fs.create_dir(f"{base}/changes", recursive=True)
         tmp = f"{base}/changes/_tmp-{batch_id}-{uuid.uuid4().hex}"
