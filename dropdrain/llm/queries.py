@@ -30,7 +30,7 @@ def similar_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """How likely each document is toxic, learned from the labelled documents that are not held out."""
     docs = read(spark, root, "documents").select("doc_id", "text")
-    model = toxicity.train(docs.join(read(spark, root, "labels").select("doc_id", "toxic"), "doc_id").filter(~held_out()))
+    model = toxicity.train(docs, read(spark, root, "labels").filter(~held_out()))
     return toxicity.score(docs, model).select("doc_id", held_out().alias("held_out"), "score", "predicted")
 
 

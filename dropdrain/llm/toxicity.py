@@ -149,18 +149,19 @@ def _gains(ordinary: bytes, toxic: bytes, text: Column) -> Column:
     return measured(F.lower(F.coalesce(text, F.lit(""))).cast("binary"))
 
 
-def train(labelled: DataFrame, docs_per_class: int = DOCS_PER_CLASS) -> ToxicityModel:
-    """A model from ``labelled`` (doc_id, text, toxic 0/1), fitted on up to ``docs_per_class`` documents of
-    each class: those with the smallest hashes. Rows without text or label are not used. Every
-    second document goes to the dictionaries, the others to the curve."""
-    known = labelled.filter("text is not null and toxic in (0, 1)")
+def train(docs: DataFrame, labels: DataFrame, docs_per_class: int = DOCS_PER_CLASS) -> ToxicityModel:
+    """A model from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic 0/1), fitted on up to
+    ``docs_per_class`` documents of each class: those with the smallest hashes. Documents without
+    text or label are not used. Every second document goes to the dictionaries, the others to
+    the curve."""
     first = Window.partitionBy("toxic").orderBy("place", "doc_id")
     chosen = (
-        known.select("doc_id", "toxic", F.xxhash64("doc_id").alias("place")).withColumn("n", F.row_number().over(first))
-        .filter(F.col("n") <= docs_per_class).select("doc_id", "toxic", (F.col("n") % 2).alias("half")).dropDuplicates(["doc_id", "toxic"])
+        labels.filter("doc_id is not null and toxic in (0, 1)").select("doc_id", "toxic", F.xxhash64("doc_id").alias("place")).distinct()
+        .withColumn("n", F.row_number().over(first)).filter(F.col("n") <= docs_per_class)
+        .select("doc_id", "toxic", (F.col("n") % 2).alias("half"))
     )
-    # At most docs_per_class small rows for each of two classes.
-    sample = materialize(known.select("doc_id", "toxic", "text").join(F.broadcast(chosen), ["doc_id", "toxic"]))
+    # At most docs_per_class small rows for each of two classes, so texts are filtered where they are read.
+    sample = materialize(docs.filter("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
     ordinary, toxic = _dictionaries(sample.filter("half = 1"))
     rows = sample.filter("half = 0").select("toxic", _gains(ordinary, toxic, F.col("text")).alias("gains")).collect()
     rows.sort(key=lambda r: (r["toxic"], r["gains"]))
