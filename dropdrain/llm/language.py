@@ -42,7 +42,7 @@ def codewords(languages: int) -> np.ndarray:
     else:
         rng = np.random.default_rng(languages)
         splits = [rng.permutation(languages) < languages // 2 for _ in range(int(15 * np.log2(languages)))]
-    return np.where(np.array(splits, dtype=bool).reshape(-1, languages).T, 1.0, -1.0)
+    return np.where(np.array(splits, dtype=bool).reshape(len(splits), languages).T, 1.0, -1.0)
 
 
 @dataclass(frozen=True)
