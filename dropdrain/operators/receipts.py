@@ -7,7 +7,7 @@ without a status counts as success.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dropdrain.functions.text import strip_space
@@ -15,12 +15,9 @@ from dropdrain.functions.text import strip_space
 RECEIPT_KEY = ["run_id", "bucket", "sid"]
 
 
-def distinct_receipts(receipts: DataFrame) -> DataFrame:
-    return receipts.distinct()
-
-
-def run_completion(receipts: DataFrame, keys=RECEIPT_KEY) -> DataFrame:
-    """Per ``keys``: ``parts`` (distinct non-null parts), ``failed_parts`` and ``completed``."""
+def run_completion(receipts: DataFrame, keys=RECEIPT_KEY, **more: Column) -> DataFrame:
+    """Per ``keys``: ``parts`` (distinct non-null parts), ``failed_parts``, ``completed`` and any
+    further aggregates by name. Repeated receipts change nothing."""
     return (
         receipts.groupBy(*keys)
         .agg(
@@ -28,6 +25,7 @@ def run_completion(receipts: DataFrame, keys=RECEIPT_KEY) -> DataFrame:
             F.count_if(F.col("ok") == F.lit(False)).alias("failed_parts"),
             F.min("responded_at").alias("first_response"),
             F.max("responded_at").alias("last_response"),
+            *[aggregate.alias(name) for name, aggregate in more.items()],
         )
         .withColumn("completed", (F.col("parts") > 0) & (F.col("failed_parts") == 0))
     )
@@ -50,7 +48,7 @@ def delivery_status(plan: DataFrame, receipts: DataFrame, run: str) -> DataFrame
 
 def delivery_attempt_history(receipts: DataFrame) -> DataFrame:
     """Per (bucket, sid): runs attempted, runs that failed, first completing run, last run."""
-    per_run = run_completion(distinct_receipts(receipts))
+    per_run = run_completion(receipts)
     return per_run.groupBy("bucket", "sid").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.count_if(~F.col("completed")).alias("failures"),
@@ -66,7 +64,7 @@ def error_class(error) -> F.Column:
 
 def receipt_error_summary(receipts: DataFrame) -> DataFrame:
     """Failed responses grouped by run, status code and error class."""
-    failed = distinct_receipts(receipts).filter(F.col("ok") == F.lit(False))
+    failed = receipts.filter(F.col("ok") == F.lit(False)).distinct()
     return (
         failed.withColumn("error_class", error_class(F.col("error")))
         .groupBy("run_id", "status_code", "error_class")
@@ -76,7 +74,7 @@ def receipt_error_summary(receipts: DataFrame) -> DataFrame:
 
 def run_throughput(receipts: DataFrame) -> DataFrame:
     """Per (run_id, bucket): submissions completed, others attempted, first and last response."""
-    per_run = run_completion(distinct_receipts(receipts))
+    per_run = run_completion(receipts)
     return per_run.groupBy("run_id", "bucket").agg(
         F.count_if(F.col("completed")).alias("completed"),
         F.count_if(~F.col("completed")).alias("failed"),
@@ -88,7 +86,7 @@ def run_throughput(receipts: DataFrame) -> DataFrame:
 def completed_files(receipts: DataFrame) -> DataFrame:
     """Per completed (bucket, sid, identifier, file_name): the smallest completing run."""
     keys = ["run_id", "bucket", "sid", "identifier", "file_name"]
-    per_run = run_completion(distinct_receipts(receipts), keys)
+    per_run = run_completion(receipts, keys)
     return (
         per_run.filter("completed")
         .groupBy("bucket", "sid", "identifier", "file_name")
@@ -98,6 +96,6 @@ def completed_files(receipts: DataFrame) -> DataFrame:
 
 def first_completion(receipts: DataFrame) -> DataFrame:
     """Per (bucket, sid): the earliest response of its earliest completing run."""
-    per_run = run_completion(distinct_receipts(receipts)).filter("completed")
+    per_run = run_completion(receipts).filter("completed")
     return per_run.groupBy("bucket", "sid").agg(
         F.min_by("first_response", "run_id").alias("completed_at"))

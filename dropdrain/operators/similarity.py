@@ -17,12 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dropdrain.functions.text import case_fold
 from dropdrain.session import materialize
 
 
 def word_set(text: Column) -> Column:
-    """Distinct white-space separated tokens, lower-cased, sorted."""
-    words = F.split(F.lower(text), r"(?U)\s+")
+    """Distinct white-space separated tokens, case-folded, sorted."""
+    words = F.split(case_fold(text), r"(?U)\s+")
     return F.array_sort(F.array_distinct(F.filter(words, lambda w: w != "")))
 
 
@@ -88,9 +89,9 @@ def similar_pairs(docs: DataFrame, threshold: float = 0.8, bands: int = 20, rows
     def pick(x: str, y: str) -> Column:
         return F.when(first, F.col(x)).otherwise(F.col(y))
 
+    # Different sets meet once; members of one set meet in both orders, of which one is kept.
     return (
-        both.filter(F.struct("ba", "ka") != F.struct("bb", "kb"))
+        both.filter((F.col("set_a") != F.col("set_b")) | first)
         .select(pick("ba", "bb").alias("bucket_a"), pick("ka", "kb").alias("key_a"),
                 pick("bb", "ba").alias("bucket_b"), pick("kb", "ka").alias("key_b"), "similarity")
-        .dropDuplicates(["bucket_a", "key_a", "bucket_b", "key_b"])
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from dropdrain.config import LISTING_AS_OF
 from dropdrain.operators import events as ev
+from dropdrain.operators import history as hs
 from dropdrain.operators import receipts as rc
 from dropdrain.operators.sketches import lower_median
 from dropdrain.sources.tables import Tables
@@ -82,6 +83,31 @@ def delivered_missing_from_catalog(spark: SparkSession, root: str) -> DataFrame:
         "bucket", "sid", "identifier", "file_name", "first_completed")
 
 
+def backlog_history(spark: SparkSession, root: str) -> DataFrame:
+    """How the backlog of each queue developed: objects, bytes and submissions waiting at the end
+    of each day."""
+    t = Tables(spark, root)
+    return hs.backlog_history(t.queues, t.object_events)
+
+
+def delivery_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Every uploaded version of each package and data file: delivered, still waiting, or
+    replaced or removed before it was delivered."""
+    t = Tables(spark, root)
+    return hs.delivery_ledger(t.queues, t.object_events, t.upload_receipts)
+
+
+def pending_age_report(spark: SparkSession, root: str) -> DataFrame:
+    """For how many drain runs submissions have stayed pending, per queue and outcome."""
+    return hs.pending_ages(Tables(spark, root).run_outcomes)
+
+
+def retry_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Submissions that failed in two or more runs and still wait, with their last error class."""
+    t = Tables(spark, root)
+    return hs.retry_backlog(t.upload_receipts, t.drop_objects)
+
+
 # Expected-result SQL (DuckDB, tables registered as views under their names) stating what
 # each job returns; tests compare the jobs with it.
 
@@ -192,3 +218,59 @@ SELECT queue AS bucket, min(event_time) FILTER (WHERE before = 0) AS paused_from
        min(event_time) FILTER (WHERE before > 0) AS paused_until
 FROM n GROUP BY queue, interval_no
 """
+
+_SID = "regexp_replace(key, '(?s)\\.[^.]+$', '')"
+
+BACKLOG_HISTORY_SQL = f"""
+WITH e AS (SELECT *, event_time::DATE AS day FROM {_EVENTS_ONCE}),
+days AS (SELECT unnest(generate_series((SELECT min(day) FROM e), (SELECT max(day) FROM e), INTERVAL 1 DAY))::DATE AS day),
+state AS (
+  SELECT days.day, bucket, key, max({{'s': sequencer, 'name': event_name, 'size': size}}) AS newest FROM days JOIN e ON e.day <= days.day
+  GROUP BY ALL),
+waiting AS (SELECT day, bucket, {_SID} AS sid, newest.size FROM state WHERE starts_with(newest.name, 'ObjectCreated'))
+SELECT q.bucket, days.day, count(w.sid) AS objects, coalesce(sum(w.size), 0) AS bytes, count(DISTINCT w.sid) AS submissions
+FROM queues q CROSS JOIN days LEFT JOIN waiting w ON w.bucket = q.bucket AND w.day = days.day GROUP BY ALL
+"""
+
+DELIVERY_LEDGER_SQL = f"""
+WITH e AS (
+  SELECT *, {_SID} AS sid, CASE WHEN suffix(key, '.xml') THEN 'package' ELSE 'data_file' END AS role,
+         lead(event_time) OVER w AS valid_until, lead(event_name) OVER w AS next_event
+  FROM {_EVENTS_ONCE} WHERE bucket IN (SELECT bucket FROM queues) AND strpos(key, '/') = 0
+  WINDOW w AS (PARTITION BY bucket, key ORDER BY sequencer, event_id)),
+v AS (SELECT *, (
+    SELECT min(r.run_id) FROM {_RUN_DONE} r
+    WHERE r.done AND r.bucket = e.bucket AND r.sid = e.sid AND r.last_response >= e.event_time
+      AND (e.valid_until IS NULL OR r.last_response < e.valid_until)
+      AND (e.role = 'package' OR EXISTS (
+        SELECT 1 FROM upload_receipts u WHERE u.run_id = r.run_id AND u.bucket = r.bucket AND u.sid = r.sid
+          AND u.file_name = u.identifier || '_sub_' || e.key))) AS delivered_run
+  FROM e WHERE starts_with(event_name, 'ObjectCreated'))
+SELECT event_id, bucket, key, sid, role, event_time AS valid_from, valid_until, delivered_run,
+       CASE WHEN delivered_run IS NOT NULL THEN 'delivered' WHEN valid_until IS NULL THEN 'waiting'
+            WHEN starts_with(next_event, 'ObjectCreated') THEN 'replaced' ELSE 'removed' END AS fate
+FROM v
+"""
+
+PENDING_AGE_REPORT_SQL = """
+WITH o AS (SELECT DISTINCT * FROM run_outcomes),
+p AS (SELECT * FROM o WHERE run_id = (SELECT max(run_id) FROM o) AND outcome <> 'completed'),
+a AS (SELECT bucket, outcome, (
+    SELECT count(*) FROM o WHERE o.bucket = p.bucket AND o.sid = p.sid AND o.run_id > coalesce((
+      SELECT max(run_id) FROM o c WHERE c.bucket = p.bucket AND c.sid = p.sid AND c.outcome = 'completed'), '')) AS runs
+  FROM p)
+SELECT bucket, outcome, count(*) AS submissions, quantile_disc(runs, 0.5) AS median_runs, max(runs) AS max_runs
+FROM a GROUP BY ALL
+"""
+
+RETRY_BACKLOG_SQL = f"""
+WITH s AS (SELECT bucket, sid, count(*) FILTER (WHERE NOT done) AS failures, max(run_id) AS last_run,
+                  arg_max(done, run_id) AS done FROM {_RUN_DONE} GROUP BY ALL),
+err AS (SELECT bucket, sid, error FROM upload_receipts WHERE ok = false
+        QUALIFY row_number() OVER (PARTITION BY bucket, sid
+          ORDER BY run_id DESC, responded_at DESC, error DESC NULLS LAST) = 1)
+SELECT s.bucket, s.sid, failures, last_run, trim(regexp_extract(error, '(?s)^([^:(]*)', 1)) AS last_error
+FROM s LEFT JOIN err ON err.bucket = s.bucket AND err.sid = s.sid
+WHERE failures >= 2 AND NOT done
+  AND (s.bucket, s.sid) IN (SELECT (bucket, {_SID}) FROM drop_objects WHERE strpos(key, '/') = 0)
+"""

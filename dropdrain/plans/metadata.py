@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropdrain.config import DEFAULT_INFIX, DEFAULT_RUN, MAX_PACKAGE_BYTES
+from dropdrain.operators import catalog as ct
 from dropdrain.operators import objects as ob
 from dropdrain.operators import packages as pk
 from dropdrain.operators import receipts as rc
@@ -147,6 +148,16 @@ def validate_submissions(spark: SparkSession, root: str) -> DataFrame:
     return dr.session_validated(t.spark, t.root).select("bucket", "sid", "reject_reason", "identifier")
 
 
+def match_missing_targets(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog items that share an ISBN with a submission naming no target item, as suggestions
+    for the staff who repair it."""
+    t = Tables(spark, root)
+    untargeted = dr.session_validated(t.spark, t.root).filter(F.col("reject_reason") == "missing_target")
+    isbns = untargeted.select("bucket", "sid", F.explode("ids").alias("i")).filter(F.col("i.scheme") == "isbn").select(
+        "bucket", "sid", F.col("i.value").alias("isbn"))
+    return ct.match_by_isbn(isbns, t.catalog_items)
+
+
 def plan_uploads(spark: SparkSession, root: str, infix: str = DEFAULT_INFIX) -> DataFrame:
     """The dry-run plan: one row per upload of a valid submission in an active queue, with
     its file name and file-level metadata as JSON."""

@@ -68,6 +68,12 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("error", T.StringType()),
         T.StructField("responded_at", T.TimestampType()),
     ]),
+    "run_outcomes": T.StructType([
+        T.StructField("run_id", T.StringType()),
+        T.StructField("bucket", T.StringType()),
+        T.StructField("sid", T.StringType()),
+        T.StructField("outcome", T.StringType()),
+    ]),
     "catalog_items": T.StructType([
         T.StructField("identifier", T.StringType()),
         T.StructField("metadata", METADATA),

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["queues", "drop_objects", "sip_packages", "object_events", "upload_receipts", "catalog_items",
+TABLES = ["queues", "drop_objects", "sip_packages", "object_events", "upload_receipts", "run_outcomes", "catalog_items",
           "catalog_files", "crosswalk", "archive_fields"]
 
 
@@ -25,6 +25,8 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6)
     if isinstance(v, (bytes, bytearray, memoryview)):
