@@ -58,20 +58,25 @@ class ChangelogTable:
         fs.move(tmp, target)
         return True
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The current rows: per key, the row from the newest batch (or the base)."""
+    def batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows that one micro-batch recorded."""
+        return spark.read.schema(self.schema).parquet(f"{self.path}/changes/batch_id={batch_id}")
+
+    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """The current rows: per key, the row from the newest batch (or the base). With ``before``,
+        the rows as they were when that micro-batch began."""
         pointer = self._base()
         upto = pointer["upto"] if pointer else -1
         parts = []
         if pointer:
             parts.append(spark.read.schema(self.schema).parquet(f"{self.path}/{pointer['version']}")
                          .withColumn("batch_id", F.lit(upto).cast("long")))
-        fs, base = resolve(self.path)
-        if fs.get_file_info(f"{base}/changes").type == pafs.FileType.Directory:
+        if self.last_batch() > upto:
             with_batch = T.StructType(self.schema.fields + [T.StructField("batch_id", T.LongType())])
             changes = spark.read.schema(with_batch) \
                 .option("basePath", f"{self.path}/changes").parquet(f"{self.path}/changes/batch_id=*")
-            parts.append(changes.filter(F.col("batch_id") > upto))
+            changes = changes.filter(F.col("batch_id") > upto)
+            parts.append(changes if before is None else changes.filter(F.col("batch_id") < before))
         if not parts:
             return spark.createDataFrame([], self.schema)
         allrows = parts[0]
