@@ -22,7 +22,7 @@ from dropdrain.operators import objects as ob
 from dropdrain.operators import packages as pk
 from dropdrain.operators import reports as rp
 from dropdrain.operators import tables as tb
-from dropdrain.operators.metadata import level_of, title_fields
+from dropdrain.operators.metadata import title_fields
 from dropdrain.plans import drain as dr
 from dropdrain.sources.listing import scan_store
 from dropdrain.sources.snapshots import read_snapshot, write_snapshot
@@ -88,11 +88,7 @@ def run_drain(spark: SparkSession, run: DrainRun) -> dict[str, DataFrame]:
         f"{run.out_root}/outcomes"))
 
     if run.update_titles and not run.dry_run:
-        titles = title_fields(t.archive_fields)
-        updates = outcomes.filter(F.col("outcome") == "completed").select(
-            "identifier", "bucket", "sid", F.explode("translated").alias("e")).select(
-            "identifier", "bucket", "sid", F.col("e.field").alias("field"), F.col("e.kind").alias("kind"),
-            F.col("e.value").alias("value")).filter(level_of(F.col("field"), titles) == "title")
+        updates = tb.title_updates(outcomes.filter(F.col("outcome") == "completed"), title_fields(t.archive_fields))
         items = tb.updated_items(t.catalog_items, tb.update_title_rows(tb.catalog_rows(t.catalog_items), updates))
         write_snapshot(items, f"{run.out_root}/catalog_items")
 

@@ -15,7 +15,7 @@ from dropdrain.operators import objects as ob
 from dropdrain.operators import packages as pk
 from dropdrain.operators import reports as rp
 from dropdrain.operators import tables as tb
-from dropdrain.operators.metadata import Crosswalk, level_of, title_fields
+from dropdrain.operators.metadata import Crosswalk, title_fields
 from dropdrain.plans import drain as dr
 from dropdrain.plans.metadata import load_packages_rows, ready_submissions
 from dropdrain.sources.snapshots import current_version, read_snapshot, write_snapshot
@@ -62,12 +62,8 @@ def update_title_metadata(spark: SparkSession, root: str, run: str = DEFAULT_RUN
     """The new catalog item snapshot, as (identifier, field) rows, with the run's
     title-level fields upserted."""
     t = Tables(spark, root)
-    titles = title_fields(t.archive_fields)
     _, outcomes = _planned_and_outcomes(t, run)
-    updates = outcomes.filter(F.col("outcome") == "completed").select(
-        "identifier", "bucket", "sid", F.explode("translated").alias("e")).select(
-        "identifier", "bucket", "sid", F.col("e.field").alias("field"), F.col("e.kind").alias("kind"),
-        F.col("e.value").alias("value")).filter(level_of(F.col("field"), titles) == "title")
+    updates = tb.title_updates(outcomes.filter(F.col("outcome") == "completed"), title_fields(t.archive_fields))
     return tb.update_title_rows(tb.catalog_rows(t.catalog_items), updates)
 
 
