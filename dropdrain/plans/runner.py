@@ -5,7 +5,8 @@ translated metadata) is written, so later steps never re-parse; receipts are wri
 before anything is deleted and read back from storage to decide completion; title
 updates, when enabled, are committed before the purge; the purge deletes only the
 package and data file of completed submissions whose objects are unchanged since
-they were listed. A dry run writes the plan and deletes nothing.
+they were listed. A dry run assumes that every upload succeeds: it sends and deletes
+nothing, and reports what a run would.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from dropdrain.operators import delivery as dv
 from dropdrain.operators import objects as ob
 from dropdrain.operators import packages as pk
 from dropdrain.operators import reports as rp
+from dropdrain.operators import submissions as sb
 from dropdrain.operators import tables as tb
 from dropdrain.operators.metadata import title_fields
 from dropdrain.plans import drain as dr
@@ -79,11 +81,13 @@ def run_drain(spark: SparkSession, run: DrainRun) -> dict[str, DataFrame]:
         dv.deliver_submissions(uploads, store, run.archive, run.run_id).write.mode("append").partitionBy(
             "run_id").parquet(receipts_path)
         receipts = spark.read.schema(dv.RECEIPT_SCHEMA).parquet(receipts_path)
+        decided = dr.drain_outcomes(plan, receipts, run.run_id)
     else:
         receipts = spark.createDataFrame([], dv.RECEIPT_SCHEMA)
+        decided = sb.drain_outcome(plan, uploads.select("bucket", "sid", F.lit(True).alias("completed")))
 
     outcomes = spark.read.parquet(write_snapshot(
-        dr.drain_outcomes(plan, receipts, run.run_id).select(*dr.DRAIN_COLUMNS, "package_size", "data_size",
+        decided.select(*dr.DRAIN_COLUMNS, "package_size", "data_size",
                                                             "translated"),
         f"{run.out_root}/outcomes"))
 

@@ -14,5 +14,6 @@ def resolve(path: str) -> tuple[pafs.FileSystem, str]:
             local = local[1:]
         return pafs.LocalFileSystem(), local
     if "://" in path:
-        return pafs.FileSystem.from_uri(path)
+        # Spark names S3 by its Hadoop connector, pyarrow by the plain scheme.
+        return pafs.FileSystem.from_uri("s3://" + path[len("s3a://"):] if path.startswith("s3a://") else path)
     return pafs.LocalFileSystem(), path
