@@ -8,10 +8,11 @@ Parquet and reads it back, so a stage never repeats the work of those before it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dropdrain.llm import decontamination, language, mixing, sharding, simhash
 from dropdrain.llm.queries import held_out, read
-from dropdrain.session import work_path
+from dropdrain.session import materialize, work_path
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -20,12 +21,23 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keeps the document with the smallest doc_id of each group of near-duplicates: those whose
-    fingerprints of 3-word shingles are linked by at most 3 differing bits. Documents without a
-    doc_id stay."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=3)
-    repeated = groups.filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(repeated, "doc_id", "left_anti").select(*docs.columns)
+    """Keeps one row of each group of near-duplicates, those whose fingerprints of 3-word shingles are
+    linked by at most 3 differing bits: the row with the smallest doc_id, rows without one last.
+
+    Rows are told apart by doc_id and text, so different texts under one doc_id are judged each
+    on its own. Of rows equal in both, the one whose columns sort first stays."""
+    keyed = docs.withColumn("row_key", F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.col("text").isNull(), "text"))
+    rows = materialize(keyed.groupBy("row_key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("held")))
+    groups = simhash.near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"), shingle_words=3, max_bits=3)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first")
+    chosen = groups.select(F.col("doc_id").alias("row_key"), "component_id").distinct().join(rows, "row_key").groupBy("component_id").agg(first)
+    rows = materialize(rows.join(chosen.select("first.row_key", F.lit(True).alias("chosen")), "row_key", "left"))
+    once = keyed.join(rows.filter("chosen is null or held > 1").select("row_key"), "row_key", "left_anti").select(*docs.columns)
+    repeated = rows.filter("chosen and held > 1").select("row_key")
+    if repeated.isEmpty():
+        return once
+    one = keyed.join(repeated, "row_key", "left_semi").groupBy("row_key").agg(F.min(F.struct(*docs.columns)).alias("row"))
+    return once.unionByName(one.select("row.*"))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
