@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dropdrain.llm import chat, decontamination, embeddings, language, lines, mixing, pii, sharding, simhash, toxicity
+from dropdrain.llm import (
+    chat, decontamination, embeddings, inner_product, language, lines, mixing, pii, sharding, simhash, token_alignment, toxicity,
+)
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -69,3 +73,20 @@ def chat_transcripts(spark: SparkSession, root: str) -> DataFrame:
 def unrepeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Each document without the lines that repeat an earlier line of the corpus."""
     return lines.drop_repeated_lines(read(spark, root, "documents")).select("doc_id", "text", "n_removed")
+
+
+def greatest_products(spark: SparkSession, root: str) -> DataFrame:
+    """For every hundredth vector, the ten others with the greatest inner products."""
+    vectors = read(spark, root, "embeddings")
+    return inner_product.greatest_products(vectors, vectors.filter("vec_id % 100 = 0"))
+
+
+def token_alignment_measures(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a SentencePiece model line up in each document.
+
+    ``tokenizers`` is the folder holding both models (default: environment variable TOKENIZER_DIR)."""
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    found = token_alignment.alignment_measures(
+        read(spark, root, "documents"), os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"),
+        shown=F.sha2("groups", 256))
+    return found.withColumnRenamed("groups", "groups_sha256")
