@@ -16,6 +16,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -26,8 +27,8 @@ from pyspark.sql import functions as F
 
 from dropdrain.session import work_path
 
-_CHUNK_CHARACTERS = 8_000_000
-_REMEMBERED_WORDS = 400_000
+_CHUNK_CHARACTERS = 2_000_000
+_REMEMBERED_WORDS = 100_000
 _SPACE_AFTER_SPACE = re.compile(r"\s ")
 _ID_BITS = 32
 _ALIGNED = (
@@ -37,39 +38,55 @@ _ALIGNED = (
 _MEASURES = ["n_a", "n_b", "n_groups", "n_links"]
 
 
-class Word(NamedTuple):
-    """One word as both tokenizers see it. ``links`` holds (A id << 32 | B id) of each overlap of two tokens;
-    ``groups`` is null if the tokens don't spell the word."""
-
-    n_a: int
-    n_b: int
-    n_groups: int
-    groups: str | None
-    links: list[int]
-
-
-def align(a: list[int], b: list[int], size_a: list[int], size_b: list[int]) -> tuple[list[str], list[int]]:
-    """Groups (``a1,a2|b1``) between places where tokens of both sides end, and the links; sizes are
-    the tokens' bytes, and both sides have the same number of bytes in all."""
-    groups, links = [], []
-    i = j = from_i = from_j = 0
-    end_a, end_b = size_a[0], size_b[0]
-    while True:
-        links.append(a[i] << _ID_BITS | b[j])
-        ahead = end_a - end_b
-        if ahead <= 0:
-            i += 1
-        if ahead >= 0:
-            j += 1
-        if ahead == 0:
-            groups.append(f"{','.join(map(str, a[from_i:i]))}|{','.join(map(str, b[from_j:j]))}")
-            if i == len(a):
-                return groups, links
-            from_i, from_j = i, j
-        if ahead <= 0:
-            end_a += size_a[i]
-        if ahead >= 0:
-            end_b += size_b[j]
+class Aligned(NamedTuple):
+    """A list of words as both tokenizers see them, one entry per word. The links (A id << 32 | B id, one for each two
+    tokens that share bytes) of all words follow each other; ``groups`` is null if the tokens don't spell the word."""
+
+    n_a: np.ndarray
+    n_b: np.ndarray
+    n_groups: np.ndarray
+    n_links: np.ndarray
+    groups: list[str | None]
+    links: np.ndarray
+
+
+def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """The values one after the other, and how many each list has."""
+    sizes = np.fromiter(map(len, lists), np.int64, len(lists))
+    return np.fromiter(chain.from_iterable(lists), np.int64, sizes.sum()), sizes
+
+
+def _id_lists(a: np.ndarray, b: np.ndarray, group_a: np.ndarray, group_b: np.ndarray) -> tuple[bytes, np.ndarray]:
+    """``a1,a2|b1;a3|b2,b3;`` for all groups, and where the text of each group ends."""
+    a_to, b_to = (np.cumsum(np.bincount(g)) for g in (group_a, group_b))
+    ids, marks = np.empty(len(a) + len(b), dtype=np.int64), np.full(len(a) + len(b), ord(","), dtype=np.uint8)
+    ids[np.arange(len(a)) + np.append(0, b_to)[group_a]] = a
+    ids[np.arange(len(b)) + a_to[group_b]] = b
+    marks[a_to + np.append(0, b_to[:-1]) - 1] = ord("|")
+    marks[a_to + b_to - 1] = ord(";")
+    digits = len(str(ids.max()))
+    powers = 10 ** np.arange(digits - 1, -1, -1)
+    text = np.column_stack([(ids[:, None] // powers % 10 + ord("0")).astype(np.uint8), marks])
+    shown = np.column_stack([ids[:, None] >= powers, np.ones(len(ids), dtype=bool)])
+    shown[:, -2] = True  # an id of 0 is one digit
+    return text[shown].tobytes(), np.cumsum(shown.sum(axis=1))[a_to + b_to - 1]
+
+
+def align(a: list[list[int]], b: list[list[int]], size_a: np.ndarray, size_b: np.ndarray) -> Aligned:
+    """Aligns words given as ids of both sides, which spell the same bytes; ``size_a`` and ``size_b`` are the bytes of each id."""
+    (ids_a, n_a), (ids_b, n_b) = _flat(a), _flat(b)
+    ends_a, ends_b = np.cumsum(size_a[ids_a]), np.cumsum(size_b[ids_b])
+    words = ends_a[np.cumsum(n_a) - 1]
+    cuts = np.sort(np.concatenate([ends_a, ends_b]), kind="stable")
+    again = np.append(False, cuts[1:] == cuts[:-1])
+    ends, cuts = cuts[again], cuts[~again]
+    links = ids_a[np.searchsorted(ends_a, cuts)] << _ID_BITS | ids_b[np.searchsorted(ends_b, cuts)]
+    n_groups = np.searchsorted(ends, words, "right")
+    text, at = _id_lists(ids_a, ids_b, np.searchsorted(ends, ends_a), np.searchsorted(ends, ends_b))
+    to = at[n_groups - 1].tolist()
+    spelled = text.decode()
+    groups = [spelled[low:high - 1] for low, high in zip([0, *to], to, strict=False)]
+    return Aligned(n_a, n_b, np.diff(n_groups, prepend=0), np.diff(np.searchsorted(cuts, words, "right"), prepend=0), groups, links)
 
 
 class TokenizerPair:
@@ -88,31 +105,47 @@ class TokenizerPair:
         other = [x for x in range(256) if x not in plain]
         byte = {chr(x): x for x in plain} | {chr(256 + n): x for n, x in enumerate(other)}
         special = {x["content"] for x in json.loads(a).get("added_tokens", [])}
-        self.bytes_a = {i: bytes(byte[c] for c in t) for t, i in self.a.get_vocab().items() if t not in special}
+        self.bytes_a = {i: b"" if t in special else bytes(byte[c] for c in t) for t, i in self.a.get_vocab().items()}
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         if any(re.search("[^▁]▁", piece) for piece in pieces):
             raise ValueError("tokenizer B has pieces that run from a word into the next")
         self.bytes_b = [
             bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
             for i, piece in enumerate(pieces)]
-        self.known: dict[str, Word] = {}
-
-    def words(self, needed: dict[str, int]) -> list[Word]:
-        """How each of the words is aligned."""
-        if len(self.known) > _REMEMBERED_WORDS:
-            self.known = {}
-        new = [word for word in needed if word not in self.known]
-        all_a = self.a.encode_batch_fast(new, add_special_tokens=False)
-        all_b = self.b.encode([word[1:] for word in new], num_threads=1)
-        for word, encoded, b in zip(new, all_a, all_b, strict=True):
-            a, spelled = encoded.ids, word.encode()
-            parts_a, parts_b = [self.bytes_a.get(i, b"") for i in a], [self.bytes_b[i] for i in b]
-            if b"".join(parts_a) == spelled == b"".join(parts_b):
-                groups, links = align(a, b, [*map(len, parts_a), 0], [*map(len, parts_b), 0])
-                self.known[word] = Word(len(a), len(b), len(groups), ";".join(groups), links)
-            else:
-                self.known[word] = Word(0, 0, 0, None, [])
-        return [self.known[word] for word in needed]
+        self.size_a = np.zeros(max(self.bytes_a) + 1, dtype=np.int64)
+        self.size_a[list(self.bytes_a)] = [len(x) for x in self.bytes_a.values()]
+        self.size_b = np.array([len(x) for x in self.bytes_b])
+        self.known: dict[str, tuple[list[int], list[int]]] = {}
+
+    def encode(self, words: list[str]) -> list[tuple[list[int], list[int]]]:
+        """Ids of A and of B for each word; no ids if one side doesn't spell the word exactly."""
+        all_a = [x.ids for x in self.a.encode_batch_fast(words, add_special_tokens=False)]
+        all_b = self.b.encode([word[1:] for word in words], num_threads=1)
+        together = "".join(words).encode()
+        if all(b"".join(map(known.__getitem__, chain.from_iterable(ids))) == together for known, ids in ((self.bytes_a, all_a), (self.bytes_b, all_b))):
+            return list(zip(all_a, all_b, strict=True))
+        found = []
+        for word, a, b in zip(words, all_a, all_b, strict=True):
+            exact = b"".join([self.bytes_a[i] for i in a]) == word.encode() == b"".join([self.bytes_b[i] for i in b])
+            found.append((a, b) if exact else ([], []))
+        return found
+
+    def align(self, words: list[str]) -> Aligned:
+        new = [word for word in words if word not in self.known]
+        encoded = dict(zip(new, self.encode(new), strict=True))
+        ids = [encoded.get(word) or self.known[word] for word in words]
+        self.known |= islice(encoded.items(), max(0, _REMEMBERED_WORDS - len(self.known)))
+        spelled = np.fromiter((bool(a) for a, _ in ids), bool, len(ids))
+        if not spelled.any():
+            none = np.zeros(len(ids), dtype=np.int64)
+            return Aligned(none, none, none, none, [None] * len(ids), none[:0])
+        found = align([a for a, _ in ids if a], [b for _, b in ids if b], self.size_a, self.size_b)
+        if spelled.all():
+            return found
+        counts = np.zeros((4, len(ids)), dtype=np.int64)
+        counts[:, spelled] = found[:4]
+        groups = iter(found.groups)
+        return Aligned(*counts, [next(groups) if s else None for s in spelled], found.links)
 
 
 @cache
@@ -150,18 +183,14 @@ def _stretches(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 def _chunk(keys: list[str], texts: list[str], copies: list[int], pair: TokenizerPair, chunk: int) -> pa.RecordBatch:
     numbers: dict[str, int] = {}
     held = [[numbers.setdefault(word, len(numbers)) for word in split_words(" " + text)] for text in texts]
-    words = pair.words(numbers)
-    groups = [word.groups for word in words]
-    spelled = np.array([g is not None for g in groups])
-    held = [text if spelled[text].all() else [] for text in held]
-    sizes = np.array([len(text) for text in held])
-    flat = np.array([n for text in held for n in text], dtype=np.int64)
-
-    counts = {"n_a": [w.n_a for w in words], "n_b": [w.n_b for w in words], "n_groups": [w.n_groups for w in words], "n_links": [len(w.links) for w in words]}
-    measures = {name: _sums(np.array(of_word, dtype=np.int64)[flat], sizes) for name, of_word in counts.items()}
-
-    pairs, number = np.unique(np.array([link for w in words for link in w.links], dtype=np.int64), return_inverse=True)
-    n_links = np.array(counts["n_links"], dtype=np.int64)
+    words = pair.align(list(numbers))
+    if None in words.groups:
+        held = [[] if any(words.groups[n] is None for n in text) else text for text in held]
+    flat, sizes = _flat(held)
+    measures = {name: _sums(getattr(words, name)[flat], sizes) for name in _MEASURES}
+
+    pairs, number = np.unique(words.links, return_inverse=True)
+    n_links = words.n_links
     linked = number[_stretches((np.cumsum(n_links) - n_links)[flat], n_links[flat])]
     of_text = np.repeat(np.arange(len(texts)), measures["n_links"])
     met, times = np.unique(of_text * max(1, len(pairs)) + linked, return_counts=True)
@@ -176,7 +205,7 @@ def _chunk(keys: list[str], texts: list[str], copies: list[int], pair: Tokenizer
     return pa.RecordBatch.from_pydict({
         "text_key": pa.array(keys, pa.string()), "chunk": pa.array(np.full(len(texts), chunk)),
         **{name: pa.array(measures[name]) for name in _MEASURES},
-        "groups": pa.array([";".join([groups[n] for n in text]) for text in held], pa.string()),
+        "groups": pa.array([";".join([words.groups[n] for n in text]) for text in held], pa.string()),
         "pair_numbers": pa.ListArray.from_arrays(offsets, pa.array(linked.astype(np.int32))),
         "pair_links": pa.ListArray.from_arrays(offsets, pa.array(times.astype(np.int32))),
         "pairs": first_row(pairs), "pair_totals": first_row(totals),
@@ -193,7 +222,7 @@ def align_texts(texts: DataFrame, tokenizer_a: str, tokenizer_b: str) -> DataFra
         pair, chunk = _pair(a, b), TaskContext.get().partitionId() << 32
         held: tuple[list, list, list] = ([], [], [])
         size = 0
-        for batch in batches:
+        for batch in (b.slice(n, 256) for b in batches for n in range(0, b.num_rows, 256)):
             for row in zip(*(batch.column(c).to_pylist() for c in ("text_key", "text", "copies")), strict=True):
                 if held[0] and size + len(row[1]) > _CHUNK_CHARACTERS:
                     yield _chunk(*held, pair, chunk)
