@@ -7,12 +7,14 @@ each package row: no join against the rules and no shuffle.
 Rule kinds: 'rename' copies the value to the target field; 'map' looks a string value
 up case-sensitively (a miss rejects the package as 'unknown_type'); 'not_true' gives
 boolean false for boolean true and true for any other value; 'scheme' renames an
-identifier scheme found in ``dc_identifier``.
+identifier scheme found in ``dc_identifier``. Callers can add ``Transform`` rules, which
+compute the target value with a column function of their own.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +25,22 @@ IDENTIFIER_FIELD = "dc_identifier"
 TARGET_IDENTIFIER = "identifier"
 
 
+@dataclass(frozen=True)
+class Transform:
+    """A rule that computes a target field.
+
+    ``function`` gets the source entry, a struct column of ``kind`` ('string', 'bool' or 'list'), ``value`` (text;
+    compact JSON for a list) and ``items`` (elements of a list of plain strings), and returns the
+    target's value as text, of kind ``kind``. It is compiled into the plan, so it may use built-in column
+    functions only. A null or blank result gives no field and rejects nothing.
+    """
+
+    source_field: str
+    target_field: str
+    function: Callable[[Column], Column]
+    kind: str = "string"
+
+
 @dataclass
 class Crosswalk:
     """Compiled translation rules."""
@@ -31,10 +49,12 @@ class Crosswalk:
     maps: dict[str, tuple[str, dict[str, str]]] = field(default_factory=dict)
     not_true: list[tuple[str, str]] = field(default_factory=list)
     schemes: dict[str, str] = field(default_factory=dict)
+    transforms: list[Transform] = field(default_factory=list)
 
     @classmethod
-    def from_table(cls, crosswalk: DataFrame) -> "Crosswalk":
-        cw = cls()
+    def from_table(cls, crosswalk: DataFrame, transforms: Iterable[Transform] = ()) -> "Crosswalk":
+        """The rules of a crosswalk table, and ``transforms`` beside them."""
+        cw = cls(transforms=list(transforms))
         for r in collect_config(crosswalk):
             if r.rule == "rename":
                 cw.renames.append((r.source_field, r.target_field))
@@ -53,13 +73,27 @@ class Crosswalk:
 
     def mapped_fields(self) -> list[str]:
         """Source fields that some non-scheme rule translates."""
-        return sorted({s for s, _ in self.renames} | set(self.maps) | {s for s, _ in self.not_true})
+        return sorted({source for source, _, _ in self.field_rules()})
+
+    def without(self, source_field: str) -> "Crosswalk":
+        """A copy without the rules for one source field; identifier schemes stay."""
+        return replace(
+            self, renames=[r for r in self.renames if r[0] != source_field],
+            maps={s: m for s, m in self.maps.items() if s != source_field},
+            not_true=[r for r in self.not_true if r[0] != source_field],
+            transforms=[t for t in self.transforms if t.source_field != source_field])
+
+    def active_transforms(self) -> list[Transform]:
+        """Transforms that apply: a map rule for the same two fields takes the place of a transform."""
+        mapped = {(s, t) for s, (t, _) in self.maps.items()}
+        return [t for t in self.transforms if (t.source_field, t.target_field) not in mapped]
 
     def field_rules(self) -> list[tuple[str, str, str]]:
         """(source_field, target_field, rule) of every non-scheme rule, in a fixed order."""
         rules = [(s, t, "rename") for s, t in self.renames]
         rules += [(s, t, "map") for s, (t, _) in sorted(self.maps.items())]
         rules += [(s, t, "not_true") for s, t in self.not_true]
+        rules += [(t.source_field, t.target_field, f"transform {n}") for n, t in enumerate(self.active_transforms())]
         return rules
 
 
@@ -127,7 +161,7 @@ def with_translated(df: DataFrame, cw: Crosswalk, clean: str = "clean", extra: d
     First one 'list' entry per identifier scheme, valued by the compact JSON array of its
     values, then one entry per crosswalk rule whose source field is present. A crosswalk
     target replaces a scheme of the same name; when several rules give one target, the
-    source entry later in the package wins.
+    greatest source field wins, then the greatest value.
     """
     rules, mapvals = _rule_table(cw), _map_values(cw)
     entries = F.col(clean)
@@ -142,17 +176,26 @@ def with_translated(df: DataFrame, cw: Crosswalk, clean: str = "clean", extra: d
         value = (F.when(r["rule"] == "rename", e["value"]).when(r["rule"] == "map", mapped)
                  .otherwise(F.when((e["kind"] == "bool") & (e["value"] == "true"), F.lit("false"))
                             .otherwise(F.lit("true"))))
+        for n, transform in enumerate(cw.active_transforms()):
+            own = r["rule"] == f"transform {n}"
+            kind = F.when(own, F.lit(transform.kind)).otherwise(kind)
+            value = F.when(own, transform.function(e).cast("string")).otherwise(value)
         return F.struct(r["target"].alias("field"), kind.alias("kind"), value.alias("value"),
-                        e["pos"].alias("src_pos"), r["idx"].alias("rule_idx"))
+                        e["field"].alias("source"), r["idx"].alias("rule_idx"), r["rule"].alias("rule"))
 
     produced = F.flatten(F.transform(
         entries, lambda e: F.transform(F.filter(rules, lambda r: r["src"] == e["field"]), lambda r: apply(e, r))))
     unknown = F.exists(entries, lambda e: F.exists(rules, lambda r: (r["src"] == e["field"]) & (r["rule"] == "map"))
                        & ~((e["kind"] == "string") & lookup(e).isNotNull()))
+    if cw.active_transforms():
+        produced = F.filter(produced, lambda x: ~x["rule"].startswith("transform") | ~F.coalesce(x["value"], F.lit("")).isin("", "[]"))
     df = df.withColumns({"_produced": produced, "unknown_type": F.coalesce(unknown, F.lit(False))})
     p = F.col("_produced")
-    winners = F.filter(p, lambda x: ~F.exists(p, lambda y: (y["field"] == x["field"]) & (
-        (y["src_pos"] > x["src_pos"]) | ((y["src_pos"] == x["src_pos"]) & (y["rule_idx"] > x["rule_idx"])))))
+
+    def precedence(x):
+        return F.struct(x["source"], x["value"], x["rule_idx"])
+
+    winners = F.filter(p, lambda x: ~F.exists(p, lambda y: (y["field"] == x["field"]) & (precedence(y) > precedence(x))))
     df = df.withColumn("_winners", F.transform(winners, lambda x: F.struct(
         x["field"].alias("field"), x["kind"].alias("kind"), x["value"].alias("value"))))
     ids = F.col("ids")
@@ -179,7 +222,7 @@ def with_translation(cleaned: DataFrame, cw: Crosswalk) -> DataFrame:
     return df.drop("_id_raw", "_id_split", "_produced", "_winners")
 
 
-def field_entry(entries: Column, name: str) -> Column:
+def field_entry(entries: Column, name: str | Column) -> Column:
     """The (field, kind, value) entry named ``name``, or null."""
     return F.get(F.filter(entries, lambda x: x["field"] == name), 0)
 
@@ -214,3 +257,21 @@ def as_value(kind: Column, value: Column) -> Column:
         F.when(kind != "list", value).alias("text"),
         F.when(kind == "list", F.from_json(value, "array<string>")).alias("items"),
     )
+
+
+def translation_changes(cleaned: DataFrame, old: Crosswalk, new: Crosswalk) -> DataFrame:
+    """(bucket, key, field, old_kind, old_value, new_kind, new_value) of each translated field of a
+    well-formed package whose kind or value differs between two crosswalks; both are null on the side that
+    lacks the field. A rejected package has no fields. Both translations are made of one package row, so nothing is joined."""
+    def translated(df: DataFrame, cw: Crosswalk, name: str) -> DataFrame:
+        nothing = F.array().cast("array<struct<field:string,kind:string,value:string>>")
+        fields = F.when(F.col("reject_reason").isNull(), F.col("translated")).otherwise(nothing)
+        return with_translation(df, cw).withColumn(name, fields).drop("ids", "id_bad", "unknown_type", "translated", "reject_reason")
+
+    both = translated(translated(cleaned.filter(F.col("has_content") & F.col("error").isNull()), old, "old"), new, "new")
+    names = F.array_union(F.transform("old", lambda x: x["field"]), F.transform("new", lambda x: x["field"]))
+    sides = F.transform(names, lambda n: F.struct(
+        n.alias("field"), field_entry(F.col("old"), n).alias("old"), field_entry(F.col("new"), n).alias("new")))
+    return both.select("bucket", "key", F.explode(F.filter(sides, lambda s: ~s["old"].eqNullSafe(s["new"]))).alias("s")).select(
+        "bucket", "key", "s.field", F.col("s.old.kind").alias("old_kind"), F.col("s.old.value").alias("old_value"),
+        F.col("s.new.kind").alias("new_kind"), F.col("s.new.value").alias("new_value"))

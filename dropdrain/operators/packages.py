@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dropdrain.config import MAX_PACKAGE_BYTES
+from dropdrain.functions.text import case_fold
 from dropdrain.functions.xml_shred import shred_batches
 
 ENTRY = T.StructType([
@@ -25,6 +26,9 @@ ENTRY = T.StructType([
     T.StructField("value", T.StringType()),
     T.StructField("items", T.ArrayType(T.StringType())),
 ])
+_LATIN_1 = ("ISO-8859-1", "LATIN-1", "LATIN1", "ISO8859-1")
+
+
 def latest_packages(sip_packages: DataFrame) -> DataFrame:
     """Per (bucket, key): the non-null content with the latest ``fetched_at`` (ties: the
     greatest bytes) and, when there is none, the ``fetch_error`` of the latest row."""
@@ -44,10 +48,10 @@ def latest_packages(sip_packages: DataFrame) -> DataFrame:
     )
 
 
-def fetch_packages(keys: DataFrame, store, max_bytes: int | None = None) -> DataFrame:
+def fetch_packages(keys: DataFrame, store) -> DataFrame:
     """Read the package bodies of (bucket, key) rows from ``store`` on the executors:
-    (bucket, key, content, fetched_at, fetch_error). A failed read, or a body above
-    ``max_bytes``, gives null content and the error text."""
+    (bucket, key, content, fetched_at, fetch_error). A failed read gives null content and
+    the error text."""
     schema = T.StructType([
         T.StructField("bucket", T.StringType()), T.StructField("key", T.StringType()),
         T.StructField("content", T.BinaryType()), T.StructField("fetched_at", T.TimestampType()),
@@ -60,11 +64,8 @@ def fetch_packages(keys: DataFrame, store, max_bytes: int | None = None) -> Data
             for r in b.to_pylist():
                 content, error = None, None
                 try:
-                    info = store.head(r["bucket"], r["key"])
-                    if info is None:
+                    if store.head(r["bucket"], r["key"]) is None:
                         error = "NoSuchKey"
-                    elif max_bytes is not None and info.size > max_bytes:
-                        error = f"too_large: {info.size} bytes"
                     else:
                         content = store.read(r["bucket"], r["key"])
                 except OSError as exc:
@@ -79,25 +80,29 @@ def fetch_packages(keys: DataFrame, store, max_bytes: int | None = None) -> Data
     return keys.select("bucket", "key").distinct().repartition("bucket", "key").mapInArrow(run, schema)
 
 
+def _spread(bodies: DataFrame, by: tuple[str, ...]) -> DataFrame:
+    """Rows dealt by columns that are unique per row over a fixed number of partitions, at least the
+    cluster's parallelism: a fixed count is never coalesced away by adaptive execution, and a unique
+    key has no hot value, so every core parses."""
+    spark = bodies.sparkSession
+    n = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # A hash expression, not the bare columns: an upstream exchange on the same
+    # columns would make this one look redundant and leave adaptive execution free
+    # to coalesce the parse into a few tasks.
+    return bodies.repartition(n, F.xxhash64(*by))
+
+
 def shred_packages(bodies: DataFrame, spread_by: tuple[str, ...] | None = ("bucket", "key")) -> DataFrame:
     """Parse the ``content`` column into ``entries`` (pos, field, kind, value, items) and
     ``error`` ('malformed_xml' or null); other columns pass through, content is dropped
     and ``has_content`` tells rows without a body apart. Runs as Arrow batches on the
     executors, so the bytes never leave the JVM row by row.
 
-    Parsing costs CPU per package, so the bodies are first hash-partitioned on
-    ``spread_by`` (columns unique per row) over a fixed number of partitions, at least
-    the cluster's parallelism: a fixed count is never coalesced away by adaptive
-    execution, and a unique key has no hot value, so every core parses. ``None``
-    parses in place.
+    Parsing costs CPU per package, so the bodies are first spread over all cores by
+    ``spread_by``, columns that are unique per row; ``None`` parses in place.
     """
     if spread_by:
-        spark = bodies.sparkSession
-        n = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        # A hash expression, not the bare columns: an upstream exchange on the same
-        # columns would make this one look redundant and leave adaptive execution free
-        # to coalesce the parse into a few tasks.
-        bodies = bodies.repartition(n, F.xxhash64(*spread_by))
+        bodies = _spread(bodies, spread_by)
     kept = [f for f in bodies.schema.fields if f.name != "content"]
     schema = T.StructType(kept + [
         T.StructField("has_content", T.BooleanType()),
@@ -189,7 +194,7 @@ def package_encoding_audit(latest: DataFrame) -> DataFrame:
     declared = F.col("declared")
     decodes = (
         F.when(declared.isin("UTF-8", "UTF8"), F.is_valid_utf8(content.cast("string")))
-        .when(declared.isin("ISO-8859-1", "LATIN-1", "LATIN1", "ISO8859-1"), F.lit(True))
+        .when(declared.isin(*_LATIN_1), F.lit(True))
         .when(declared.isin("US-ASCII", "ASCII"), ~non_ascii)
         .otherwise(_decodes(content, declared))
     )
@@ -197,15 +202,19 @@ def package_encoding_audit(latest: DataFrame) -> DataFrame:
                        F.octet_length(content).cast("bigint").alias("bytes"))
 
 
+def declares_doctype(text: Column) -> Column:
+    """Whether '<!DOCTYPE' stands before the first element: a '<' followed by a name character,
+    outside of comments and processing instructions."""
+    before = F.regexp_replace(F.substring_index(text, "<!DOCTYPE", 1), r"(?s)<!--.*?(?:-->|$)|<\?.*?(?:\?>|$)", "")
+    return F.contains(text, F.lit("<!DOCTYPE")) & ~before.rlike("<[^?!/]")
+
+
 def oversize_package_quarantine(latest: DataFrame, max_bytes: int = MAX_PACKAGE_BYTES) -> DataFrame:
     """Packages longer than ``max_bytes`` ('too_large', checked first) or declaring a
     document type before their first element ('dtd'), with their byte length."""
     body = latest.filter(F.col("content").isNotNull())
     n = F.octet_length("content").cast("bigint")
-    text = F.decode(F.col("content"), "ISO-8859-1")
-    # The first element starts at the first '<' followed by a name character.
-    first_element, doctype = F.regexp_instr(text, F.lit("<[^?!/]")), F.instr(text, "<!DOCTYPE")
-    dtd = (doctype > 0) & ((first_element == 0) | (doctype < first_element))
+    dtd = declares_doctype(F.decode(F.col("content"), "ISO-8859-1"))
     return (
         body.select("bucket", "key", n.alias("bytes"),
                     F.when(n > max_bytes, F.lit("too_large")).when(dtd, F.lit("dtd")).alias("reason"))
@@ -215,6 +224,96 @@ def oversize_package_quarantine(latest: DataFrame, max_bytes: int = MAX_PACKAGE_
 
 
 
+def _package_text(content: Column) -> Column:
+    """The body as text, null if it isn't valid in its encoding or the encoding is none of UTF-8, ISO-8859-1 and ASCII."""
+    declared, utf8 = declared_encoding(content), content.cast("string")
+    text = F.when(declared.isin(*_LATIN_1), F.decode(content, "ISO-8859-1")).when(
+        declared.isin("UTF-8", "UTF8", "US-ASCII", "ASCII") & F.is_valid_utf8(utf8), utf8)
+    return F.regexp_replace(text, "^\ufeff", "")
+
+
+def _leaf(text: Column) -> Column:
+    """A childless element's text, 'true' and 'false' in lower case."""
+    folded = F.when(F.length(text) <= 5, case_fold(text))
+    return F.when(folded.isin("true", "false"), folded).otherwise(text)
+
+
+def _leaf_json(text: Column) -> Column:
+    folded = F.when(F.length(text) <= 5, case_fold(text))
+    return F.when(folded.isin("true", "false"), folded).otherwise(F.regexp_extract(F.to_json(F.array(text)), r"(?s)^\[(.*)\]$", 1))
+
+
+def _json_array(members: Column) -> Column:
+    """Null for an array without members: it is blank."""
+    return F.when(F.size(members) > 0, F.concat(F.lit("["), F.array_join(members, ","), F.lit("]")))
+
+
+def _present(values: Column) -> Column:
+    return F.filter(values, lambda x: x.isNotNull())
+
+
+def read_declared(bodies: DataFrame, schema: T.StructType, item_tags: tuple[str, ...] = ("v", "g"),
+                  spread_by: tuple[str, ...] = ("bucket", "key")) -> DataFrame:
+    """The well-formed packages among ``bodies`` with a typed column per field of ``schema``, read by Spark's XML
+    parser without Python. Other columns pass through, content is dropped.
+
+    A column holds the last non-blank element of that name: a STRING its text, 'true' or 'false' for a boolean, or
+    compact JSON for a list; an ARRAY<STRING> the list's elements, one for a plain text. Null if there is none.
+
+    This declares more than the schema-free parser needs and differs from it where a package breaks the declaration:
+    elements of a list must have one of the ``item_tags``, which are read one tag after the other, and lists nest
+    once at most (otherwise the markup is kept as text); tags that differ only in case are one field, unless
+    ``spark.sql.caseSensitive`` is on; what follows the root element is ignored; and encodings other than UTF-8,
+    ISO-8859-1 and ASCII count as malformed.
+    """
+    # The parser gives an element either as text or by its children, so each level of lists is read on its own.
+    def lists(of: str) -> str:
+        return f"struct<{','.join(f'`{tag}`:array<{of}>' for tag in item_tags)}>"
+
+    levels = {"_text": "string", "_list": lists("string"), "_nested": lists(lists("string"))}
+    options = {"ignoreNamespace": "true", "ignoreSurroundingSpaces": "false", "attributePrefix": "@", "valueTag": "#text",
+               "columnNameOfCorruptRecord": "#malformed"}
+    names = [f"`{f.name}`" for f in schema]
+
+    def parsed(element: str) -> Column:
+        return F.from_xml("_body", ", ".join([*(f"{n} array<{element}>" for n in names), "`#malformed` string"]), options)
+
+    others = [c for c in bodies.columns if c != "content"]
+    read = (
+        _spread(bodies, spread_by).withColumn("_body", _package_text(F.col("content"))).filter(F.col("_body").isNotNull() & ~declares_doctype(F.col("_body")))
+        .select(*others, *(parsed(element).alias(name) for name, element in levels.items()))
+        .filter(F.col("_text.`#malformed`").isNull())
+    )
+
+    def typed(f: T.StructField) -> Column:
+        texts, by_item, nested = (F.col(f"{level}.`{f.name}`") for level in levels)
+
+        def members(element: Column) -> Column:
+            """The texts of a list's elements; null if it has none."""
+            by_tag = [F.coalesce(element[tag], F.array().cast("array<string>")) for tag in item_tags]
+            return F.when(F.coalesce(*(element[tag] for tag in item_tags)).isNotNull(), F.concat(*by_tag))
+
+        def items(at: Column, leaf) -> Column:
+            """Elements of the list at this place, each through ``leaf``, lists among them as JSON."""
+            inner = F.get(nested, at)
+            below = F.concat(*(F.coalesce(inner[tag], F.array().cast(f"array<{lists('string')}>")) for tag in item_tags))
+            return _present(F.transform(members(F.get(by_item, at)), lambda text, j: F.when(
+                members(F.get(below, j)).isNotNull(),
+                _json_array(F.transform(F.filter(members(F.get(below, j)), lambda x: x != ""), _leaf_json)),
+            ).when(text != "", leaf(text))))
+
+        def value(text: Column, at: Column) -> Column:
+            is_list = members(F.get(by_item, at)).isNotNull()
+            if isinstance(f.dataType, T.ArrayType):
+                found = items(at, _leaf)
+                return F.when(is_list, F.when(F.size(found) > 0, found)).when(text != "", F.array(_leaf(text)))
+            return F.when(is_list, _json_array(items(at, _leaf_json))).when(text != "", _leaf(text))
+
+        return F.try_element_at(_present(F.transform(texts, value)), F.lit(-1)).alias(f.name)
+
+    return read.select(*others, *(typed(f) for f in schema))
+
+
 def resubmitted_packages(root_packages: DataFrame, latest: DataFrame) -> DataFrame:
     """Package keys listed in two or more queue buckets: how many buckets, how many of
     those copies were fetched, whether all fetched bodies are byte-identical, and the

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 from collections import OrderedDict
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -19,13 +20,14 @@ from dropdrain.operators import objects as ob
 from dropdrain.operators import packages as pk
 from dropdrain.operators import receipts as rc
 from dropdrain.operators import submissions as sb
-from dropdrain.operators.metadata import Crosswalk, title_fields, with_translation
+from dropdrain.operators.metadata import Crosswalk, Transform, title_fields, with_translation
 from dropdrain.sources.tables import Tables, file_version, table_path
 
 
 @dataclass
 class DrainInputs:
-    """The tables one drain reads. ``objects`` is the listing snapshot of the run."""
+    """The tables one drain reads. ``objects`` is the listing snapshot of the run; ``transforms`` are
+    translation rules beside those of the crosswalk table."""
 
     queues: DataFrame
     objects: DataFrame
@@ -33,6 +35,7 @@ class DrainInputs:
     crosswalk: DataFrame
     archive_fields: DataFrame
     receipts: DataFrame | None = None
+    transforms: Sequence[Transform] = ()
 
     @classmethod
     def from_tables(cls, t) -> "DrainInputs":
@@ -52,9 +55,9 @@ def describe(bodies: DataFrame, cw: Crosswalk, spread_by=("bucket", "key")) -> D
     return described.observe(f"described_packages_{uuid.uuid4().hex[:12]}", F.count(F.lit(1)).alias("packages"))
 
 
-def described_packages(packages: DataFrame, crosswalk: DataFrame) -> DataFrame:
+def described_packages(packages: DataFrame, crosswalk: DataFrame, transforms: Sequence[Transform] = ()) -> DataFrame:
     """One described row per fetched (bucket, key)."""
-    return describe(pk.latest_packages(packages), Crosswalk.from_table(crosswalk))
+    return describe(pk.latest_packages(packages), Crosswalk.from_table(crosswalk, transforms))
 
 
 def root_pairs(inputs: DrainInputs, prefix: str | None = "") -> DataFrame:
@@ -76,7 +79,7 @@ def validated_submissions(inputs: DrainInputs, prefix: str | None = "",
         return sb.validate(pairs.join(described.withColumnRenamed("key", "package"), ["bucket", "package"], "left"))
     latest = pk.latest_packages(inputs.packages).withColumnRenamed("key", "package")
     joined = pairs.join(latest, ["bucket", "package"], "left")
-    return sb.validate(describe(joined, Crosswalk.from_table(inputs.crosswalk), ("bucket", "sid")))
+    return sb.validate(describe(joined, Crosswalk.from_table(inputs.crosswalk, inputs.transforms), ("bucket", "sid")))
 
 
 def planned_submissions(inputs: DrainInputs, infix: str = DEFAULT_INFIX, prefix: str | None = "",

@@ -145,9 +145,9 @@ WHERE l.key IS NULL OR s.key IS NULL OR l.size IS DISTINCT FROM s.size
 """
 
 OVERWRITTEN_OBJECTS_SQL = """
-WITH e AS (SELECT event_id, bucket, key, sequencer, max(size) AS size, max(event_time) AS event_time
-           FROM object_events WHERE starts_with(event_name, 'ObjectCreated')
-           GROUP BY event_id, bucket, key, sequencer)
+WITH d AS (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_at, sequencer DESC NULLS LAST,
+             size DESC NULLS LAST, etag DESC NULLS LAST) AS delivery FROM object_events),
+e AS (SELECT * FROM d WHERE delivery = 1 AND starts_with(event_name, 'ObjectCreated'))
 SELECT bucket, key, count(*) AS versions, arg_min({'v': size}, (sequencer, size IS NULL, size)).v AS first_size,
        arg_max({'v': size}, (sequencer, size, event_time)).v AS last_size,
        arg_max(event_time, (sequencer, size, event_time)) AS last_time

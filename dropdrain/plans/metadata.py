@@ -3,15 +3,20 @@ folder holding the tables."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from dropdrain.config import DEFAULT_INFIX, DEFAULT_RUN, MAX_PACKAGE_BYTES
+from dropdrain.functions.text import case_fold
 from dropdrain.operators import catalog as ct
 from dropdrain.operators import objects as ob
 from dropdrain.operators import packages as pk
 from dropdrain.operators import receipts as rc
-from dropdrain.operators.metadata import Crosswalk, level_of, title_fields
+from dropdrain.operators.metadata import Crosswalk, Transform, level_of, title_fields, translation_changes
 from dropdrain.plans import drain as dr
 from dropdrain.sources.tables import Tables
 
@@ -32,11 +37,29 @@ def read_packages(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def parse_packages(spark: SparkSession, root: str) -> DataFrame:
+def parse_packages(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame:
     """Each fetched package shredded into ordered, typed top-level entries, or one
-    'malformed_xml' row."""
-    t = Tables(spark, root)
-    return pk.parse_rows(pk.shred_packages(pk.latest_packages(t.sip_packages)))
+    'malformed_xml' row. With a ``schema``, one row per well-formed package instead, with a column per declared field."""
+    latest = pk.latest_packages(Tables(spark, root).sip_packages)
+    if schema is not None:
+        return pk.read_declared(latest.select("bucket", "key", "content"), schema)
+    return pk.parse_rows(pk.shred_packages(latest))
+
+
+_LISTS = ("dc_creator", "dc_identifier", "dc_language", "dc_subject", "rem_remediation")
+PACKAGE_FIELDS = StructType([
+    StructField(name, ArrayType(StringType()) if name in _LISTS else StringType())
+    for name in (
+        "sub_repositoryRecordId", "sub_collection", "sub_lastRemediationNote", "dc_title", "dc_creator", "dc_description",
+        "dc_identifier", "dc_language", "dc_publisher", "dc_subject", "dc_type", "dcterms_dateCopyright", "rem_source",
+        "rem_metadataSource", "rem_coverage", "rem_complete", "rem_remediation", "rem_remediatedBy", "rem_status",
+        "rem_quality", "bib_seriesType", "bib_version", "bib_volume")
+])
+
+
+def typed_packages(spark: SparkSession, root: str) -> DataFrame:
+    """All well-formed packages as one wide table with a typed column per known field."""
+    return parse_packages(spark, root, PACKAGE_FIELDS)
 
 
 def clean_metadata(spark: SparkSession, root: str) -> DataFrame:
@@ -72,10 +95,37 @@ def translated_rows(described: DataFrame) -> DataFrame:
         F.col("e.value").alias("value"), "reject_reason")
 
 
-def translate_metadata(spark: SparkSession, root: str) -> DataFrame:
+def translate_metadata(spark: SparkSession, root: str, transforms: Sequence[Transform] = ()) -> DataFrame:
     """Each package's source fields translated into target fields through the crosswalk, or
-    one row with the reason it is rejected."""
-    return translated_rows(_described(Tables(spark, root)))
+    one row with the reason it is rejected. ``transforms`` adds rules computed by column functions."""
+    t = Tables(spark, root)
+    return translated_rows(dr.described_packages(t.sip_packages, t.crosswalk, transforms) if transforms else _described(t))
+
+
+def case_insensitive_types(crosswalk: Crosswalk) -> Crosswalk:
+    """The crosswalk with 'oclc' identifiers under the archive's own name for them, and with media types
+    found whatever their case; unknown types give no media type instead of rejecting the package."""
+    target, types = crosswalk.maps.get("dc_type", ("mediatype", {}))
+    folded: dict[str, str] = {}
+    for source_value, media_type in types.items():
+        name = source_value.casefold()
+        folded[name] = max(media_type, folded.get(name, media_type))
+    known = F.create_map(*(F.lit(x) for pair in sorted(folded.items()) for x in pair)) if folded else F.create_map().cast("map<string,string>")
+    by_name = Transform("dc_type", target, lambda e: F.when(e["kind"] == "string", F.try_element_at(known, case_fold(e["value"]))))
+    changed = crosswalk.without("dc_type")
+    return replace(changed, schemes={**changed.schemes, "oclc": "oclc-id"}, transforms=[*changed.transforms, by_name])
+
+
+def crosswalk_change_preview(spark: SparkSession, root: str,
+                             change: Callable[[Crosswalk], Crosswalk] = case_insensitive_types) -> DataFrame:
+    """What a changed crosswalk would change in the translated metadata of every package, before it goes live.
+    ``change`` returns a changed copy of the crosswalk in use."""
+    t = Tables(spark, root)
+    current = Crosswalk.from_table(t.crosswalk)
+    cleaned = pk.with_clean(pk.shred_packages(pk.latest_packages(t.sip_packages)))
+    level = level_of(F.col("field"), title_fields(t.archive_fields)).alias("level")
+    return translation_changes(cleaned, current, change(current)).select(
+        "bucket", "key", "field", level, "old_kind", "old_value", "new_kind", "new_value")
 
 
 def partition_metadata(spark: SparkSession, root: str) -> DataFrame:

@@ -24,7 +24,7 @@ from dropdrain.operators import packages as pk
 from dropdrain.operators import reports as rp
 from dropdrain.operators import submissions as sb
 from dropdrain.operators import tables as tb
-from dropdrain.operators.metadata import title_fields
+from dropdrain.operators.metadata import Transform, title_fields
 from dropdrain.plans import drain as dr
 from dropdrain.sources.listing import scan_store
 from dropdrain.sources.snapshots import read_snapshot, write_snapshot
@@ -50,7 +50,7 @@ class DrainRun:
     dry_run: bool = False
     update_titles: bool = False
     infix: str = DEFAULT_INFIX
-    max_package_bytes: int | None = None
+    transforms: tuple[Transform, ...] = ()
 
 
 def _listing(spark: SparkSession, run: DrainRun, queues: DataFrame) -> DataFrame:
@@ -66,10 +66,9 @@ def run_drain(spark: SparkSession, run: DrainRun) -> dict[str, DataFrame]:
     queues = ob.select_queues(t.queues, run.repos, run.deployments)
     listing = _listing(spark, run, queues)
 
-    inputs = dr.DrainInputs(queues, listing, None, t.crosswalk, t.archive_fields)
+    inputs = dr.DrainInputs(queues, listing, None, t.crosswalk, t.archive_fields, transforms=run.transforms)
     pairs = dr.root_pairs(inputs, run.prefix).filter(F.col("package").isNotNull())
-    inputs.packages = pk.fetch_packages(pairs.select("bucket", F.col("package").alias("key")), store,
-                                        run.max_package_bytes)
+    inputs.packages = pk.fetch_packages(pairs.select("bucket", F.col("package").alias("key")), store)
     planned = dr.planned_submissions(inputs, run.infix, run.prefix)
     keep = ["bucket", "sid", "package", "package_size", "data_file", "data_size", "paused", "reject_reason",
             "identifier", "name", "file_metadata", "translated"]

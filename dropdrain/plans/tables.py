@@ -17,7 +17,7 @@ from dropdrain.operators import reports as rp
 from dropdrain.operators import tables as tb
 from dropdrain.operators.metadata import Crosswalk, title_fields
 from dropdrain.plans import drain as dr
-from dropdrain.plans.metadata import load_packages_rows, ready_submissions
+from dropdrain.plans.metadata import load_packages_rows, ready_submissions, typed_packages
 from dropdrain.sources.snapshots import current_version, read_snapshot, write_snapshot
 from dropdrain.sources.tables import Tables
 
@@ -117,12 +117,18 @@ def write_package_metadata(spark: SparkSession, root: str, out: str, max_bytes:
     rows = load_packages_rows(dr.describe(latest, Crosswalk.from_table(t.crosswalk)))
     table = f"{out}/packages"
     if current_version(table) is not None:
-        earlier = read_snapshot(spark, table)
-        rows = earlier.join(rows.select("bucket", "key").distinct(), ["bucket", "key"], "left_anti").unionByName(rows)
+        # Keys fetched again lose their earlier rows, also when the new body has no fields or isn't parsed.
+        fetched = t.sip_packages.select("bucket", "key").distinct()
+        rows = read_snapshot(spark, table).join(fetched, ["bucket", "key"], "left_anti").unionByName(rows)
     paths["packages"] = write_snapshot(rows, table)
     return paths
 
 
+def write_typed_packages(spark: SparkSession, root: str, out: str) -> str:
+    """Write the packages as one wide table with a typed column per known field."""
+    return write_snapshot(typed_packages(spark, root), f"{out}/typed_packages")
+
+
 def write_catalog_files(spark: SparkSession, root: str, out: str, run: str = DEFAULT_RUN) -> str:
     """Write the catalog file table with the run's deliveries recorded, as a new snapshot."""
     return write_snapshot(record_deliveries(spark, root, run), f"{out}/catalog_files")

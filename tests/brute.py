@@ -126,8 +126,7 @@ def translate(meta, cw):
     for scheme, _, v in ids:
         result.setdefault(scheme, []).append(v)
     result = {k: ("list", compact(v)) for k, v in result.items()}
-    produced = {}  # target -> (source position order, value)
-    order = {f: i for i, f in enumerate(meta)}
+    produced = {}  # target -> (source field and value, which decide, and the result)
     rules = [(s, t, "rename", None) for s, t in cw["rename"]]
     rules += [(s, t, "map", table) for s, (t, table) in cw["map"].items()]
     rules += [(s, t, "not_true", None) for s, t in cw["not_true"]]
@@ -143,9 +142,9 @@ def translate(meta, cw):
             out = ("string", table[value])
         else:
             out = ("bool", "false" if (kind == "bool" and value == "true") else "true")
-        prev = produced.get(target)
-        if prev is None or prev[0] < order[src]:
-            produced[target] = (order[src], out)
+        rank = (src.encode(), out[1].encode())
+        if target not in produced or produced[target][0] < rank:
+            produced[target] = (rank, out)
     for target, (_, out) in produced.items():
         result[target] = out
     return result
