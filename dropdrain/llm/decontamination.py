@@ -3,6 +3,7 @@
 An item that occurs with at most k edits keeps at least one of its k + 1 pieces whole.
 The pieces of all items are searched in one pass over each text (Aho-Corasick); around
 each piece found, Myers' bit-parallel algorithm computes the edit distance of the item.
+Short items are searched whole, between word boundaries and without edits.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from dropdrain.session import materialize
 
 CHARS_PER_EDIT = 16
-MIN_CHARS = 40
+EDITS_FROM = 40
 BLOCK_CHARS = 4_000_000
 
 Item = tuple[int, str]
@@ -60,11 +61,17 @@ def edit_distance_within(item: str, text: str) -> int:
     return best
 
 
+def _inside_word(text: str, start: int, end: int) -> bool:
+    """Whether text[start:end] begins or ends in the middle of a word."""
+    return any(0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum() for at in (start, end))
+
+
 class Matcher:
     """Searches texts for a block of benchmark items."""
 
-    def __init__(self, items: list[Item], chars_per_edit: int):
-        self.items = [(item_id, text, len(text) // chars_per_edit) for item_id, text in items]
+    def __init__(self, items: list[Item], chars_per_edit: int, edits_from: int):
+        self.edits_from = edits_from
+        self.items = [(item_id, text, len(text) // chars_per_edit if len(text) >= edits_from else 0) for item_id, text in items]
         places: dict[str, list[tuple[int, int]]] = {}
         for number, (_, text, edits) in enumerate(self.items):
             for at, piece in pieces(text, edits):
@@ -86,6 +93,8 @@ class Matcher:
                 if best.get(number) == 0 or (number, start) in checked:
                     continue
                 checked.add((number, start))
+                if len(item) < self.edits_from and _inside_word(text, start, end + 1):
+                    continue
                 around = text[max(0, start - edits):start + len(item) + edits]
                 if len(around) < len(item) - edits:
                     continue
@@ -95,12 +104,12 @@ class Matcher:
         return sorted((self.items[number][0], distance) for number, distance in best.items())
 
 
-def _blocks(benchmark: DataFrame, min_chars: int) -> Iterator[list[Item]]:
+def _blocks(benchmark: DataFrame) -> Iterator[list[Item]]:
     """Normalized items in blocks of about ``BLOCK_CHARS`` characters; the driver holds one at a time."""
     block, chars = [], 0
     for row in benchmark.filter("text is not null and item_id is not null").select("item_id", "text").toLocalIterator():
         text = normalized(row["text"])
-        if len(text) >= min_chars:
+        if text:
             block.append((row["item_id"], text))
             chars += len(text)
         if chars >= BLOCK_CHARS:
@@ -110,28 +119,28 @@ def _blocks(benchmark: DataFrame, min_chars: int) -> Iterator[list[Item]]:
         yield block
 
 
-def _search(items: list[Item], chars_per_edit: int):
+def _search(items: list[Item], chars_per_edit: int, edits_from: int):
     @F.pandas_udf("array<struct<item_id: long, edits: int>>")
-    def held(texts: pd.Series) -> pd.Series:
-        matcher = Matcher(items, chars_per_edit)
-        return pd.Series([[{"item_id": i, "edits": e} for i, e in matcher.find(t)] for t in texts], dtype=object)
+    def held(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        matcher = Matcher(items, chars_per_edit, edits_from)
+        for texts in batches:
+            yield pd.Series([[{"item_id": i, "edits": e} for i, e in matcher.find(t)] for t in texts], dtype=object)
 
     return held
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, chars_per_edit: int = CHARS_PER_EDIT,
-                    min_chars: int = MIN_CHARS) -> DataFrame:
+                    edits_from: int = EDITS_FROM) -> DataFrame:
     """(doc_id, text_hash, item_id, edits): the documents of ``docs`` (doc_id, text) that hold an
     item of ``benchmark`` (item_id, text), with at most one edit per ``chars_per_edit`` characters of it.
 
     Case and the amount of white space don't matter. ``edits`` is the item's smallest number
-    of edits in that document. Items with fewer than ``min_chars`` characters say too little
-    to tell a leak from common words and are not searched; null texts hold nothing. Repeated
-    rows are reported once.
+    of edits in that document. Items with fewer than ``edits_from`` characters count only as whole words and
+    without edits. Null texts hold nothing and null or blank items are in no text. Repeated rows are reported once.
     """
     found = None
-    for block in _blocks(benchmark, min_chars):
-        held = _search(block, chars_per_edit)
+    for block in _blocks(benchmark):
+        held = _search(block, chars_per_edit, edits_from)
         hits = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.inline(held(F.coalesce("text", F.lit("")))))
         found = hits if found is None else materialize(found.unionByName(hits))
     if found is None:

@@ -131,5 +131,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def in_known_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` without the texts that have no letter or fit two languages equally well."""
+    """``docs`` without the texts that have no letter or fit two languages equally well. All stay if the
+    model knows no language, as there is nothing to judge them by."""
+    if not model.languages:
+        return docs
     return identify(docs, model).filter("not ambiguous").select(*docs.columns)

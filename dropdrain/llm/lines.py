@@ -1,4 +1,6 @@
-"""Removing lines that repeat an earlier line of the corpus, up to one edited character.
+"""Removing lines that repeat an earlier line of the corpus, long ones up to one edited character.
+
+A character can change what a short line says (``Answer: 4``), so these go only when they are equal.
 
 Lines one edit apart are found through their deletion neighbourhood: every variant of a
 line with one character left out becomes a hashed key. Two lines that give the same key for
@@ -17,9 +19,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from dropdrain.session import materialize, work_path
 
+ONE_EDIT_FROM = 40
 # An odd base has an inverse modulo 2^64, so a variant's hash follows from running sums.
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -73,7 +77,9 @@ def _halves(line: Column) -> Column:
 def _split(docs: DataFrame) -> DataFrame:
     """(doc_id, text_hash, line_no, line, a, b) of every line that isn't blank; a and b together name
     the line's text, doc_id and text_hash the document."""
-    lines = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    # Hashed before the text is cut, as the hash would otherwise be taken again for every line.
+    hashed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    lines = hashed.select("doc_id", "text_hash", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     return lines.filter(F.col("line").rlike(r"\S")).withColumns({"a": F.xxhash64("line"), "b": F.xxhash64(F.lit(1), "line")})
 
 
@@ -116,18 +122,30 @@ def _one_edit_later(lines: DataFrame, distinct: DataFrame) -> DataFrame:
     )
 
 
-def drop_repeated_lines(docs: DataFrame) -> DataFrame:
+@F.arrow_udf(StringType())
+def _without(text: pa.Array, gone: pa.Array) -> pa.Array:
+    """``text`` without the lines at the places ``gone``; null for a null text."""
+    def one(text: str | None, gone: list[int] | None) -> str | None:
+        places = set(gone or ())
+        return text and "\n".join(line for n, line in enumerate(text.split("\n")) if n not in places)
+
+    return pa.array([one(t, g) for t, g in zip(text.to_pylist(), gone.to_pylist(), strict=True)], pa.string())
+
+
+def drop_repeated_lines(docs: DataFrame, one_edit_from: int = ONE_EDIT_FROM) -> DataFrame:
     """``docs`` (doc_id, text and any other columns) without the lines that repeat an earlier line,
     and with n_removed (BIGINT), the number of lines taken out.
 
     Earlier means a smaller doc_id, then a higher place in the text. A line goes when an equal
     line stands earlier, or when its first occurrence has an earlier line within one edited,
-    inserted or missing character, itself kept or not. Blank lines stay and are never
+    inserted or missing character, itself kept or not, and both have ``one_edit_from`` characters or more. Blank lines stay and are never
     compared. A null text stays null. Rows equal in doc_id and text count as one document.
     """
     lines = _split(docs)
     stored = work_path(docs.sparkSession, "lines")
-    lines.groupBy("a", "b").agg(F.min(_at()).alias("at"), F.count("*").alias("held"), F.first(_halves(F.col("line"))).alias("halves")).write.parquet(stored)
+    # Lines without halves are compared with no other line.
+    halves = F.when(F.length("line") >= one_edit_from, _halves(F.col("line")))
+    lines.groupBy("a", "b").agg(F.min(_at()).alias("at"), F.count("*").alias("held"), F.first(halves).alias("halves")).write.parquet(stored)
     distinct = docs.sparkSession.read.parquet(stored)
     near = _one_edit_later(lines, distinct).withColumn("near", F.lit(True))
     repeats = distinct.select("a", "b", "at", "held").join(near, ["a", "b"], "left").filter("held > 1 or near").select("a", "b", "at", "near")
@@ -137,7 +155,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
         .groupBy(F.col("doc_id").alias("of_id"), F.col("text_hash").alias("of_text")).agg(F.collect_set("line_no").alias("gone"))
     )
     docs = docs.drop("n_removed")
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, n: ~F.array_contains("gone", n)), "\n")
+    kept = _without(F.when(F.col("gone").isNotNull(), F.col("text")), F.col("gone"))
     joined = docs.join(removed, F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.xxhash64("text") == F.col("of_text")), "left")
     return joined.select(
         *(F.when(F.col("gone").isNull(), F.col("text")).otherwise(kept).alias("text") if c == "text" else c for c in docs.columns),

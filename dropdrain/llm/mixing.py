@@ -124,12 +124,13 @@ def _blocks(sized: DataFrame, block_words: int) -> DataFrame:
     return cut.select("number", "block", "row", at.alias("at"), (end - at).alias("words"), (at == F.col("before")).alias("opens"))
 
 
-def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, block_words: int = BLOCK_WORDS) -> tuple[DataFrame, DataFrame]:
+def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, block_words: int = BLOCK_WORDS) -> tuple[DataFrame, DataFrame, int]:
     """The mixture of ``docs`` (doc_id, text, source) and what it was made from.
 
-    Returns (documents, mixture). documents has a row per row of ``docs``: row, doc_id,
+    Returns (documents, mixture, slots). documents has a row per row of ``docs``: row, doc_id,
     text_hash, source, size, source_size and target. mixture has a row per slot and document
-    in it: slot, row, words, opens (the document begins here).
+    in it: slot, row, words, opens (the document begins here) and pass, how often its source
+    had started over. slots is the number of slots that the sources are due.
 
     Sources are ordered by code point, a null source last, and take ``weights`` in turn.
     Sizes are words split at ASCII white space; null and blank texts have none and are never
@@ -146,34 +147,39 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, block_words: int
     documents = sized.join(sources, F.col("source").eqNullSafe(F.col("name")))
 
     slots = schedule(docs, plan).join(sources.select("number", "blocks", "source_size", "due"), "number").select(
-        "slot", "number", F.expr("turn % blocks").alias("block"),
+        "slot", "number", F.expr("turn % blocks").alias("block"), F.expr("turn div blocks").alias("pass"),
         # In the last pass through a source, words count up to this place in its stream.
         F.when(F.expr("turn div blocks < due div source_size"), F.col("source_size")).otherwise(F.expr("due % source_size")).alias("stop"))
     words = F.least("words", F.col("stop") - F.col("at"))
     mixture = _blocks(documents, block_words).join(slots, ["number", "block"]).filter("stop > at").select(
-        "slot", "row", words.alias("words"), "opens")
-    return documents.select("row", "doc_id", "text_hash", "source", "size", "source_size", "target"), mixture
+        "slot", "row", words.alias("words"), "opens", "pass")
+    return documents.select("row", "doc_id", "text_hash", "source", "size", "source_size", "target"), mixture, sum(s.slots for s in plan)
 
 
 def words_taken(docs: DataFrame) -> DataFrame:
-    """(doc_id, size, source_size, target, taken) for every row of ``docs``: the words that the
-    mixture takes from it, repeats counted. See ``mix``."""
-    documents, mixture = mix(docs)
-    taken = mixture.groupBy("row").agg(F.sum("words").alias("taken"))
+    """(doc_id, size, source_size, target, taken, slots) for every row of ``docs``: the words that the
+    mixture takes from it, repeats counted, and the slots of the mixture that hold them. See ``mix``."""
+    documents, mixture, _ = mix(docs)
+    taken = mixture.groupBy("row").agg(F.sum("words").alias("taken"), F.array_sort(F.collect_set("slot")).alias("slots"))
     return documents.join(taken, "row", "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"),
+        F.coalesce("slots", F.array().cast("array<long>")).alias("slots"))
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` as the mixture has them: whole documents, each as often as the mixture begins it.
-    Equal rows share their number of copies evenly, rounded."""
-    documents, mixture = mix(docs)
-    begun = mixture.filter("opens").groupBy("row").agg(F.count("*").alias("copies"))
-    copies = documents.join(begun, "row").groupBy("doc_id", "text_hash").agg(F.sum("copies").alias("copies"))
+    """``docs`` as the mixture has them: whole documents, each as often as the mixture begins it, in the
+    order of its slots. Equal rows share their number of copies evenly, rounded."""
+    documents, mixture, total = mix(docs)
+    # A document begins once in each pass through its source, so these are all of its slots.
+    slots = F.array_compact(F.array(*(F.min(F.when(F.col("pass") == n, F.col("slot"))) for n in range(MAX_REPEATS))))
+    begun = documents.join(mixture.filter("opens"), "row").groupBy("doc_id", "text_hash").agg(F.count("*").alias("copies"), slots.alias("slots"))
     held = documents.groupBy("doc_id", "text_hash").agg(F.count("*").alias("held"))
-    each = copies.join(held, ["doc_id", "text_hash"]).select(
-        F.col("doc_id").alias("of_id"), F.col("text_hash").alias("of_text"), F.round(F.col("copies") / F.col("held")).cast("int").alias("copies"))
-    return (
-        docs.join(each, F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.xxhash64("text") == F.col("of_text")))
-        .filter("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
-    )
+    same = F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.col("text_hash") == F.col("of_text"))
+    each = begun.withColumnsRenamed({"doc_id": "of_id", "text_hash": "of_text"}).join(held, same).select(
+        "of_id", "of_text", F.slice("slots", F.lit(1), F.round(F.col("copies") / F.col("held")).cast("int")).alias("slots"))
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Slots that make up for what the points left short follow at the end, from the planned total on.
+    part = F.least(F.expr(f"slot * {parts} div {max(total, 1)}"), F.lit(parts - 1)).cast("int")
+    found = docs.select(F.struct(*docs.columns).alias("doc"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash")).join(
+        each, F.col("id").eqNullSafe(F.col("of_id")) & (F.col("hash") == F.col("of_text")))
+    return found.select("doc", "id", F.explode("slots").alias("slot")).repartitionById(parts, part).sortWithinPartitions("slot", "id").select("doc.*")
