@@ -198,14 +198,25 @@ def validate_submissions(spark: SparkSession, root: str) -> DataFrame:
     return dr.session_validated(t.spark, t.root).select("bucket", "sid", "reject_reason", "identifier")
 
 
+def _isbns(submissions: DataFrame) -> DataFrame:
+    return submissions.select("bucket", "sid", F.explode("ids").alias("i")).filter(F.col("i.scheme") == "isbn").select(
+        "bucket", "sid", F.col("i.value").alias("isbn"))
+
+
 def match_missing_targets(spark: SparkSession, root: str) -> DataFrame:
     """Catalog items that share an ISBN with a submission naming no target item, as suggestions
     for the staff who repair it."""
     t = Tables(spark, root)
     untargeted = dr.session_validated(t.spark, t.root).filter(F.col("reject_reason") == "missing_target")
-    isbns = untargeted.select("bucket", "sid", F.explode("ids").alias("i")).filter(F.col("i.scheme") == "isbn").select(
-        "bucket", "sid", F.col("i.value").alias("isbn"))
-    return ct.match_by_isbn(isbns, t.catalog_items)
+    return ct.match_by_isbn(_isbns(untargeted), t.catalog_items)
+
+
+def verify_targets(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each valid submission names the catalog item that its ISBNs speak for, since a file sent to
+    the wrong title is hard to take back."""
+    t = Tables(spark, root)
+    valid = dr.session_validated(t.spark, t.root).filter(F.col("reject_reason").isNull())
+    return ct.verify_targets(valid.select("bucket", "sid", "identifier"), _isbns(valid), t.catalog_items)
 
 
 def plan_uploads(spark: SparkSession, root: str, infix: str = DEFAULT_INFIX) -> DataFrame:
