@@ -153,18 +153,21 @@ def default_prefix_pairs(queues: DataFrame) -> DataFrame:
 
 def count_by_prefix(objects: DataFrame, pairs: DataFrame) -> DataFrame:
     """For each distinct (bucket, prefix): the exact number of distinct objects in the bucket
-    whose key starts with the raw prefix (recursive), and whether there is any."""
-    p = broadcast_if_small(pairs.select("bucket", "prefix").distinct())
-    o = objects.select("bucket", "key")
-    # Match first, against the broadcast prefixes, then count distinct keys among the
-    # matches: the listing is never shuffled whole just to drop its repeated rows.
-    counts = (
-        o.join(p, (o.bucket == p.bucket) & o.key.startswith(p.prefix))
-        .groupBy(p.bucket, p.prefix).agg(F.countDistinct(o.key).alias("n"))
-    )
+    whose key starts with the raw prefix (recursive), and whether there is any.
+
+    Each key is cut to the lengths that prefixes of its bucket have, and the cuts are looked up by
+    equality. So an object costs one lookup per length, however many prefixes there are."""
+    p = pairs.select("bucket", "prefix").distinct()
+    lengths = p.groupBy("bucket").agg(F.collect_set(F.length("prefix")).alias("lengths"))
+    fits = F.filter("lengths", lambda n: n <= F.length("key"))
+    cuts = objects.select("bucket", "key").join(broadcast_if_small(lengths), "bucket").select(
+        "bucket", "key", F.explode(F.transform(fits, lambda n: F.substring("key", F.lit(1), n))).alias("prefix"))
+    # Match first, then count distinct keys among the matches: the listing is never
+    # shuffled whole just to drop its repeated rows.
+    counts = cuts.join(broadcast_if_small(p), ["bucket", "prefix"]).groupBy("bucket", "prefix").agg(
+        F.countDistinct("key").alias("n"))
     return (
-        pairs.select("bucket", "prefix").distinct()
-        .join(counts, ["bucket", "prefix"], "left")
+        p.join(counts, ["bucket", "prefix"], "left")
         .select("bucket", "prefix", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
         .withColumn("any", F.col("n") > 0)
     )

@@ -7,6 +7,9 @@ expressions on that row and need no shuffle after the one that picks the fetch.
 
 from __future__ import annotations
 
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 import pandas as pd
@@ -48,36 +51,62 @@ def latest_packages(sip_packages: DataFrame) -> DataFrame:
     )
 
 
-def fetch_packages(keys: DataFrame, store) -> DataFrame:
+#: Packages that a task reads at the same time, and the bytes after which it sends a batch on.
+READS_AHEAD = 16
+BATCH_BYTES = 16 * 1024 * 1024
+
+_FETCHED = pa.schema([("bucket", pa.string()), ("key", pa.string()), ("content", pa.binary()),
+                      ("fetched_at", pa.timestamp("us", tz="UTC")), ("fetch_error", pa.string())])
+
+
+def read_ahead(items: Iterable, read: Callable, ahead: int) -> Iterator:
+    """``read`` of every item, in order, with up to ``ahead`` reads running or waiting to be taken."""
+    with ThreadPoolExecutor(ahead) as pool:
+        waiting = deque()
+        for item in items:
+            if len(waiting) == ahead:
+                yield waiting.popleft().result()
+            waiting.append(pool.submit(read, item))
+        while waiting:
+            yield waiting.popleft().result()
+
+
+def fetch_packages(keys: DataFrame, store, ahead: int = READS_AHEAD) -> DataFrame:
     """Read the package bodies of (bucket, key) rows from ``store`` on the executors:
     (bucket, key, content, fetched_at, fetch_error). A failed read gives null content and
-    the error text."""
-    schema = T.StructType([
-        T.StructField("bucket", T.StringType()), T.StructField("key", T.StringType()),
-        T.StructField("content", T.BinaryType()), T.StructField("fetched_at", T.TimestampType()),
-        T.StructField("fetch_error", T.StringType()),
-    ])
+    the error text.
+
+    Each task has up to ``ahead`` reads under way, since small objects cost waiting, not bandwidth. It
+    holds that many bodies and one batch of about ``BATCH_BYTES``, however many it reads. ``store.read``
+    is called from several threads."""
+
+    def fetch(row):
+        content, error = None, None
+        try:
+            content = store.read(*row)
+        except FileNotFoundError:
+            error = "NoSuchKey"
+        except OSError as exc:
+            error = f"{type(exc).__name__}: {exc}"
+        return *row, content, datetime.now(timezone.utc), error
+
+    def batch(rows):
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _FETCHED)], schema=_FETCHED)
 
     def run(batches):
-        for b in batches:
-            out = {n: [] for n in schema.names}
-            for r in b.to_pylist():
-                content, error = None, None
-                try:
-                    if store.head(r["bucket"], r["key"]) is None:
-                        error = "NoSuchKey"
-                    else:
-                        content = store.read(r["bucket"], r["key"])
-                except OSError as exc:
-                    error = f"{type(exc).__name__}: {exc}"
-                for k, v in (("bucket", r["bucket"]), ("key", r["key"]), ("content", content),
-                             ("fetched_at", datetime.now(timezone.utc)), ("fetch_error", error)):
-                    out[k].append(v)
-            yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
-                ("bucket", pa.string()), ("key", pa.string()), ("content", pa.binary()),
-                ("fetched_at", pa.timestamp("us", tz="UTC")), ("fetch_error", pa.string())]))
-
-    return keys.select("bucket", "key").distinct().repartition("bucket", "key").mapInArrow(run, schema)
+        rows, held = [], 0
+        wanted = (row for b in batches for row in zip(b["bucket"].to_pylist(), b["key"].to_pylist()))
+        for row in read_ahead(wanted, fetch, ahead):
+            rows.append(row)
+            held += len(row[2] or b"")
+            if held >= BATCH_BYTES or len(rows) == 1000:
+                yield batch(rows)
+                rows, held = [], 0
+        if rows:
+            yield batch(rows)
+
+    return keys.select("bucket", "key").distinct().repartition("bucket", "key").mapInArrow(
+        run, "bucket string, key string, content binary, fetched_at timestamp, fetch_error string")
 
 
 def _spread(bodies: DataFrame, by: tuple[str, ...]) -> DataFrame:

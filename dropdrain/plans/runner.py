@@ -26,7 +26,7 @@ from dropdrain.operators import submissions as sb
 from dropdrain.operators import tables as tb
 from dropdrain.operators.metadata import Transform, title_fields
 from dropdrain.plans import drain as dr
-from dropdrain.sources.listing import scan_store
+from dropdrain.sources.listing import KeyPages, scan_store
 from dropdrain.sources.snapshots import read_snapshot, write_snapshot
 from dropdrain.sources.store import FileSystemStore
 from dropdrain.sources.tables import Tables
@@ -36,7 +36,7 @@ from dropdrain.sources.tables import Tables
 class DrainRun:
     """Settings of one run. ``config_root`` holds the queues, crosswalk and archive_fields
     tables (and catalog_items when titles are updated); ``out_root`` receives the run's
-    tables."""
+    tables. ``lister`` lists stores that can return keys in order, which splits large buckets."""
 
     store_root: str
     archive: object
@@ -51,12 +51,13 @@ class DrainRun:
     update_titles: bool = False
     infix: str = DEFAULT_INFIX
     transforms: tuple[Transform, ...] = ()
+    lister: KeyPages | None = None
 
 
 def _listing(spark: SparkSession, run: DrainRun, queues: DataFrame) -> DataFrame:
     rows = collect_config(queues.select("bucket", "control_bucket"))
     buckets = sorted({r.bucket for r in rows} | {r.control_bucket for r in rows})
-    path = write_snapshot(scan_store(spark, run.store_root, buckets), f"{run.out_root}/listing", ["bucket"])
+    path = write_snapshot(scan_store(spark, run.store_root, buckets, lister=run.lister), f"{run.out_root}/listing", ["bucket"])
     return spark.read.parquet(path)
 
 
