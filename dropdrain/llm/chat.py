@@ -40,11 +40,16 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     return whole.join(continued, PREFIX, "left_anti").select("conv_id", F.col("position").cast("long").alias("n_turns"))
 
 
+def _plain(text: Column) -> Column:
+    """Control marks inside ``text`` spaced out, so they can't begin or end a turn."""
+    return F.regexp_replace(text, r"<\|(im_start|im_end)\|>", "<| $1 |>")
+
+
 def rendered_turn(role: Column, text: Column) -> Column:
-    """One turn in ChatML. A missing role is written as user, a missing text as empty;
-    control marks inside a text are spaced out, so they can't end the turn."""
-    plain = F.regexp_replace(F.coalesce(text, F.lit("")), r"<\|(im_start|im_end)\|>", "<| $1 |>")
-    return F.concat(F.lit("<|im_start|>"), F.coalesce(role, F.lit("user")), F.lit("\n"), plain, F.lit("<|im_end|>\n"))
+    """One turn in ChatML. A missing role is written as user, a missing text as empty. Neither can
+    forge a turn: control marks are spaced out, and a role stays on one line."""
+    named = F.regexp_replace(_plain(F.coalesce(role, F.lit("user"))), r"\R", " ")
+    return F.concat(F.lit("<|im_start|>"), named, F.lit("\n"), _plain(F.coalesce(text, F.lit(""))), F.lit("<|im_end|>\n"))
 
 
 def format_chats(conversations: DataFrame) -> DataFrame:
