@@ -209,6 +209,17 @@ def test_rare_credentials(spark, monkeypatch):
     assert {r["doc_id"] for r in found} == {*range(100), *range(8000, 8010)}
 
 
+def test_every_number_is_learned_from(spark, monkeypatch):
+    # Made-up phone numbers: 12,000 that stand alone, and 12,000 inside longer runs of digits.
+    alone = spark.range(12000).selectExpr("id AS row", "'phone' AS kind", "concat('+1 843 ', 1000000 + id) AS match", "'call ' AS context")
+    inside = alone.withColumn("match", F.concat(F.lit("+1 8 4 3 "), F.col("row") + 1000000))
+    learned = []
+    fit = pii.GBTClassifier.fit
+    monkeypatch.setattr(pii.GBTClassifier, "fit", lambda self, rows: learned.append(rows) or fit(self, rows))
+    assert pii._like_those_alone(inside, alone).count() == 0
+    assert learned[0].agg(F.sum("weight")).first()[0] == pytest.approx(24000)
+
+
 def test_numbers_side_by_side(spark):
     # Made-up card and phone numbers.
     texts = ["é 7536784127813050 4845168114407329", "12 4111 1111 1111 1111", "call +1 (843) 555-7672 170.106.47.218", "at 999.10.0.0.1"]
