verify_targets: parse packages once

Symptom: verify_targets read the package bodies from a shuffle three times and parsed them three times, once for the targets and twice for the ISBNs.
Evidence: Over 0.06 GB three stages read the same 81 MB and took 36 s of task time each; 200 MB of shuffle were written and 363 MB read.
Fix: The four columns that the checks need from valid submissions are written once and read from there. Each package is parsed once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1362 -> 946 s, shuffle 2.13 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.67 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 174 -> 172 MB; at 6 GB of input CPU 6133 -> 3093 s, shuffle 15.79 -> 10.39 GB, spill 1.10 -> 1.10 GB, read 3.94 -> 4.00 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 793 -> 793 MB; with hot keys, at 1 GB of input CPU 1464 -> 724 s, shuffle 2.13 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.67 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 174 -> 172 MB.

@@ -18,6 +18,7 @@ from dropdrain.operators import packages as pk
 from dropdrain.operators import receipts as rc
 from dropdrain.operators.metadata import Crosswalk, Transform, level_of, title_fields, translation_changes
 from dropdrain.plans import drain as dr
+from dropdrain.session import materialize
 from dropdrain.sources.tables import Tables
 
 
@@ -216,6 +217,7 @@ def verify_targets(spark: SparkSession, root: str) -> DataFrame:
     the wrong title is hard to take back."""
     t = Tables(spark, root)
     valid = dr.session_validated(t.spark, t.root).filter(F.col("reject_reason").isNull())
+    valid = materialize(valid.select("bucket", "sid", "identifier", "ids"))  # read three times below: parse once
     return ct.verify_targets(valid.select("bucket", "sid", "identifier"), _isbns(valid), t.catalog_items)
 
 
