record_deliveries: join the run's receipts before packages are parsed

Symptom: record_deliveries parsed the package of every submission, then shuffled all parsed metadata by submission to join it with the run's receipts, though only completed deliveries are recorded.
Evidence: Over 0.07 GB one stage wrote 92 MB of parsed metadata for 121649 submissions, of which about 54500 were completed; 313 MB were shuffled in all.
Fix: Receipts now join the listed submissions first, while rows are small and already grouped by submission. Only packages of completed submissions go on to be parsed, and the responses come along.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 712 -> 590 s, shuffle 3.18 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 206 -> 172 MB; at 6 GB of input CPU 2823 -> 2355 s, shuffle 18.93 -> 10.78 GB, spill 0.00 -> 0.00 GB, read 4.02 -> 4.02 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 344 -> 344 MB; with hot keys, at 1 GB of input CPU 756 -> 635 s, shuffle 3.18 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 206 -> 172 MB.

@@ -55,14 +55,14 @@ def with_plan(validated: DataFrame, titles: list[str], infix: str = DEFAULT_INFI
         "file_metadata", F.when(F.col("name").isNotNull(), file_metadata(F.col("translated"), F.col("name"), titles)))
 
 
-def drain_outcome(planned: DataFrame, completion: DataFrame) -> DataFrame:
+def drain_outcome(planned: DataFrame, completion: DataFrame | None) -> DataFrame:
     """Add ``outcome``: 'paused', a reject reason, 'completed' or 'delivery_failed'.
 
     ``planned`` carries ``paused``; ``completion`` holds (bucket, sid, completed) for the
-    run's receipts. identifier and name are kept only for submissions that reached
-    delivery.
+    run's receipts, or is None if ``planned`` has ``completed`` already. identifier and
+    name are kept only for submissions that reached delivery.
     """
-    joined = planned.join(completion, ["bucket", "sid"], "left")
+    joined = planned if completion is None else planned.join(completion, ["bucket", "sid"], "left")
     reached = ~F.col("paused") & F.col("reject_reason").isNull()
     outcome = (
         F.when(F.col("paused"), F.lit("paused"))

@@ -65,16 +65,19 @@ def root_pairs(inputs: DrainInputs, prefix: str | None = "") -> DataFrame:
     return ob.pair_submissions(ob.classify_objects(objs))
 
 
-def validated_submissions(inputs: DrainInputs, prefix: str | None = "",
-                          described: DataFrame | None = None) -> DataFrame:
+def validated_submissions(inputs: DrainInputs, prefix: str | None = "", described: DataFrame | None = None,
+                          completed: DataFrame | None = None) -> DataFrame:
     """Root-level submissions of all queues with their package described and a reject reason.
 
     Without ``described``, the chosen fetch of each submission's package is joined first
     and parsed after, so only packages of listed submissions are parsed. With a table of
     already described packages (one row per (bucket, key)), submissions join it instead
-    and nothing is parsed again.
+    and nothing is parsed again. With ``completed`` (one row per (bucket, sid)), only the
+    submissions in it are taken, and its columns come along.
     """
     pairs = root_pairs(inputs, prefix)
+    if completed is not None:
+        pairs = pairs.join(completed, ["bucket", "sid"])
     if described is not None:
         return sb.validate(pairs.join(described.withColumnRenamed("key", "package"), ["bucket", "package"], "left"))
     latest = pk.latest_packages(inputs.packages).withColumnRenamed("key", "package")
@@ -83,12 +86,12 @@ def validated_submissions(inputs: DrainInputs, prefix: str | None = "",
 
 
 def planned_submissions(inputs: DrainInputs, infix: str = DEFAULT_INFIX, prefix: str | None = "",
-                        described: DataFrame | None = None) -> DataFrame:
+                        described: DataFrame | None = None, completed: DataFrame | None = None) -> DataFrame:
     """Validated submissions with their queue's pause state, upload name and file metadata."""
     pause = ob.queue_pause_state(inputs.objects, inputs.queues).select("bucket", "paused")
     titles = title_fields(inputs.archive_fields)
     # One row per configured queue: a bound the configuration check already proves.
-    v = validated_submissions(inputs, prefix, described).join(F.broadcast(pause), "bucket", "left")
+    v = validated_submissions(inputs, prefix, described, completed).join(F.broadcast(pause), "bucket", "left")
     return sb.with_plan(v.withColumn("paused", F.coalesce("paused", F.lit(False))), titles, infix)
 
 
@@ -98,10 +101,15 @@ def upload_plan(planned: DataFrame) -> DataFrame:
         "bucket", "sid", "identifier", "data_file", F.col("data_size").alias("size"), "name", "file_metadata")
 
 
-def drain_outcomes(planned: DataFrame, receipts: DataFrame, run: str = DEFAULT_RUN) -> DataFrame:
-    """Every root-level submission with its outcome for ``run``."""
-    completion = rc.completion_for_run(receipts, run).select("bucket", "sid", "completed", "last_response")
-    return sb.drain_outcome(planned, completion)
+def run_responses(receipts: DataFrame, run: str) -> DataFrame:
+    """Per submission sent in ``run``: whether the run completed it, and its last response."""
+    return rc.completion_for_run(receipts, run).select("bucket", "sid", "completed", "last_response")
+
+
+def drain_outcomes(planned: DataFrame, receipts: DataFrame | None = None, run: str = DEFAULT_RUN) -> DataFrame:
+    """Every planned submission with its outcome for ``run``. Without ``receipts``, ``planned`` was made for
+    the submissions that the run completed and has their responses."""
+    return sb.drain_outcome(planned, None if receipts is None else run_responses(receipts, run))
 
 
 DRAIN_COLUMNS = ["bucket", "sid", "package", "data_file", "outcome", "identifier", "name"]
@@ -138,7 +146,17 @@ def session_validated(spark, root: str) -> DataFrame:
                    lambda: validated_submissions(DrainInputs.from_tables(Tables(spark, root))))
 
 
-def session_planned(spark, root: str, infix: str = DEFAULT_INFIX) -> DataFrame:
-    """Planned root-level submissions of the tables under ``root``, planned once per session."""
-    return _shared(spark, root, ("planned", infix), DRAIN_TABLES,
-                   lambda: planned_submissions(DrainInputs.from_tables(Tables(spark, root)), infix))
+def session_planned(spark, root: str, infix: str = DEFAULT_INFIX, completed_in: str | None = None) -> DataFrame:
+    """Planned root-level submissions of the tables under ``root``, planned once per session.
+
+    With ``completed_in``, only those that this run completed, with its responses. The receipts are joined
+    before packages are parsed: no other package is, and parsed metadata isn't shuffled to meet them."""
+    if completed_in is None:
+        return _shared(spark, root, ("planned", infix), DRAIN_TABLES,
+                       lambda: planned_submissions(DrainInputs.from_tables(Tables(spark, root)), infix))
+
+    def build() -> DataFrame:
+        inputs = DrainInputs.from_tables(Tables(spark, root))
+        return planned_submissions(inputs, infix, completed=run_responses(inputs.receipts, completed_in).filter("completed"))
+
+    return _shared(spark, root, ("planned", infix, completed_in), (*DRAIN_TABLES, "upload_receipts"), build)

@@ -50,7 +50,7 @@ def record_deliveries(spark: SparkSession, root: str, run: str = DEFAULT_RUN) ->
     """The new catalog file table with the run's completed deliveries inserted or replaced."""
     t = Tables(spark, root)
     titles = title_fields(t.archive_fields)
-    _, outcomes = _planned_and_outcomes(t, run)
+    outcomes = dr.drain_outcomes(dr.session_planned(t.spark, t.root, completed_in=run))
     done = outcomes.filter(F.col("outcome") == "completed").select(
         "identifier", "name", "bucket", "sid", F.col("data_size").alias("size"),
         F.col("last_response").alias("mtime"),
