upload_name_collisions, verify_targets: shuffle package bodies once

Symptom: Both jobs shuffled every package body twice, first to choose the latest fetch, then again to spread the parse over all cores.
Evidence: Over 0.07 GB upload_name_collisions wrote 192 MB of shuffle, 88 MB and 81 MB of it package bodies.
Fix: Packages are now parsed in the tasks that joined them to their submissions, and only those in the drained folder are shuffled. The few result columns are written before anything is sorted or counted, so no task holds that beside the join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 603 -> 636 s, shuffle 1.94 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.61 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 174 -> 172 MB; at 6 GB of input CPU 2174 -> 2192 s, shuffle 11.60 -> 6.22 GB, spill 0.00 -> 0.00 GB, read 3.61 -> 3.68 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 428 -> 428 MB; with hot keys, at 1 GB of input CPU 586 -> 647 s, shuffle 1.94 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.61 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 174 -> 172 MB.

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dropdrain.config import DEFAULT_INFIX, DEFAULT_RUN
+from dropdrain.functions.keys import role_of
 from dropdrain.operators import objects as ob
 from dropdrain.operators import packages as pk
 from dropdrain.operators import receipts as rc
@@ -65,8 +66,22 @@ def root_pairs(inputs: DrainInputs, prefix: str | None = "") -> DataFrame:
     return ob.pair_submissions(ob.classify_objects(objs))
 
 
+def with_packages(pairs: DataFrame, packages: DataFrame) -> DataFrame:
+    """Submissions with the chosen fetch of their package, in as many partitions as shuffles have, to be parsed there.
+
+    Bodies are by far the largest column, so they are shuffled once, when the fetch is chosen, and submissions
+    are dealt to them. An explicit partition count and a merge join keep adaptive execution from leaving the
+    parse to a few tasks, by merging small partitions or by broadcasting the bodies.
+    """
+    # Submissions without a package look for their data file, which is no package: nulls would all meet in one task.
+    latest = pk.latest_packages(packages.filter(role_of(F.col("key")) == "package"))
+    partitions = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = pairs.withColumn("key", F.coalesce("package", "data_file")).repartition(partitions, "bucket", "key")
+    return dealt.join(latest.hint("merge"), ["bucket", "key"], "left").drop("key")
+
+
 def validated_submissions(inputs: DrainInputs, prefix: str | None = "", described: DataFrame | None = None,
-                          completed: DataFrame | None = None) -> DataFrame:
+                          completed: DataFrame | None = None, spread: bool = True) -> DataFrame:
     """Root-level submissions of all queues with their package described and a reject reason.
 
     Without ``described``, the chosen fetch of each submission's package is joined first
@@ -74,24 +89,32 @@ def validated_submissions(inputs: DrainInputs, prefix: str | None = "", describe
     already described packages (one row per (bucket, key)), submissions join it instead
     and nothing is parsed again. With ``completed`` (one row per (bucket, sid)), only the
     submissions in it are taken, and its columns come along.
+
+    Without ``spread``, packages are parsed in the tasks that joined them, so bodies are shuffled once, not
+    twice. These tasks still hold the join's sorted rows: write the result before sorting or grouping it.
     """
     pairs = root_pairs(inputs, prefix)
     if completed is not None:
         pairs = pairs.join(completed, ["bucket", "sid"])
     if described is not None:
         return sb.validate(pairs.join(described.withColumnRenamed("key", "package"), ["bucket", "package"], "left"))
-    latest = pk.latest_packages(inputs.packages).withColumnRenamed("key", "package")
-    joined = pairs.join(latest, ["bucket", "package"], "left")
-    return sb.validate(describe(joined, Crosswalk.from_table(inputs.crosswalk, inputs.transforms), ("bucket", "sid")))
+    if spread:
+        latest = pk.latest_packages(inputs.packages).withColumnRenamed("key", "package")
+        joined = pairs.join(latest, ["bucket", "package"], "left")
+    else:
+        joined = with_packages(pairs, ob.filter_prefix(inputs.packages, prefix))
+    by = ("bucket", "sid") if spread else None
+    return sb.validate(describe(joined, Crosswalk.from_table(inputs.crosswalk, inputs.transforms), by))
 
 
 def planned_submissions(inputs: DrainInputs, infix: str = DEFAULT_INFIX, prefix: str | None = "",
-                        described: DataFrame | None = None, completed: DataFrame | None = None) -> DataFrame:
+                        described: DataFrame | None = None, completed: DataFrame | None = None,
+                        spread: bool = True) -> DataFrame:
     """Validated submissions with their queue's pause state, upload name and file metadata."""
     pause = ob.queue_pause_state(inputs.objects, inputs.queues).select("bucket", "paused")
     titles = title_fields(inputs.archive_fields)
     # One row per configured queue: a bound the configuration check already proves.
-    v = validated_submissions(inputs, prefix, described, completed).join(F.broadcast(pause), "bucket", "left")
+    v = validated_submissions(inputs, prefix, described, completed, spread).join(F.broadcast(pause), "bucket", "left")
     return sb.with_plan(v.withColumn("paused", F.coalesce("paused", F.lit(False))), titles, infix)
 
 
@@ -140,23 +163,25 @@ def session_described(spark, root: str) -> DataFrame:
                    lambda: described_packages(Tables(spark, root).sip_packages, Tables(spark, root).crosswalk))
 
 
-def session_validated(spark, root: str) -> DataFrame:
+def session_validated(spark, root: str, spread: bool = True) -> DataFrame:
     """Validated root-level submissions of the tables under ``root``, planned once per session."""
-    return _shared(spark, root, ("validated",), DRAIN_TABLES,
-                   lambda: validated_submissions(DrainInputs.from_tables(Tables(spark, root))))
+    return _shared(spark, root, ("validated", spread), DRAIN_TABLES,
+                   lambda: validated_submissions(DrainInputs.from_tables(Tables(spark, root)), spread=spread))
 
 
-def session_planned(spark, root: str, infix: str = DEFAULT_INFIX, completed_in: str | None = None) -> DataFrame:
+def session_planned(spark, root: str, infix: str = DEFAULT_INFIX, completed_in: str | None = None,
+                    spread: bool = True) -> DataFrame:
     """Planned root-level submissions of the tables under ``root``, planned once per session.
 
     With ``completed_in``, only those that this run completed, with its responses. The receipts are joined
     before packages are parsed: no other package is, and parsed metadata isn't shuffled to meet them."""
     if completed_in is None:
-        return _shared(spark, root, ("planned", infix), DRAIN_TABLES,
-                       lambda: planned_submissions(DrainInputs.from_tables(Tables(spark, root)), infix))
+        return _shared(spark, root, ("planned", infix, None, spread), DRAIN_TABLES,
+                       lambda: planned_submissions(DrainInputs.from_tables(Tables(spark, root)), infix, spread=spread))
 
     def build() -> DataFrame:
         inputs = DrainInputs.from_tables(Tables(spark, root))
-        return planned_submissions(inputs, infix, completed=run_responses(inputs.receipts, completed_in).filter("completed"))
+        completed = run_responses(inputs.receipts, completed_in).filter("completed")
+        return planned_submissions(inputs, infix, completed=completed, spread=spread)
 
-    return _shared(spark, root, ("planned", infix, completed_in), (*DRAIN_TABLES, "upload_receipts"), build)
+    return _shared(spark, root, ("planned", infix, completed_in, spread), (*DRAIN_TABLES, "upload_receipts"), build)
